@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_one_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), "\r\\z", "")
 
 
 def field_count(line: Column | str) -> Column:
