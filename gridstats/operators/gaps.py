@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def missing_hour_runs(df: DataFrame, key: str = "zone_id", ts: str = "ts") -> DataFrame:
@@ -23,6 +25,7 @@ def missing_hour_runs(df: DataFrame, key: str = "zone_id", ts: str = "ts") -> Da
     Output: ``key``, ``gap_start``, ``gap_end`` (first and last missing hour)
     and ``missing_hours``.  Null times are ignored.
     """
+    HOUR = _hour()
     times = df.where(F.col(ts).isNotNull()).select(key, ts)
     hour = F.date_trunc("hour", F.col(ts))
     bounds = times.groupBy(key).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))

@@ -7,6 +7,6 @@ FROM (
       CASE WHEN co2_intensity_direct < 0 THEN 'negative_co2' END,
       CASE WHEN cfe_pct IS NULL THEN 'no_cfe' END,
       CASE WHEN cfe_pct < 0 OR cfe_pct > 100 THEN 'cfe_out_of_range' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
   FROM (SELECT *, CASE WHEN regexp_full_match(datetime_utc, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(datetime_utc, '%Y-%m-%d %H:%M:%S') END AS ts FROM grid_readings)
 )

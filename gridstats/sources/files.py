@@ -18,21 +18,24 @@ from gridstats.sources.tables import read_path
 
 FORMATS = ("csv", "parquet")
 
-# Options used on both sides of a CSV round trip.
-CSV_OPTIONS = {
+# Options shared by both sides of a CSV round trip: RFC 4180 quoting, no
+# trimming, timestamps to the microsecond, UTF-8.
+_CSV_COMMON = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
-    "mode": "PERMISSIVE",
 }
+# Writing: a null is an unquoted empty field, an empty string is "".
+CSV_WRITE_OPTIONS = dict(_CSV_COMMON, nullValue="", emptyValue='""')
+# Reading: only an unquoted empty field is null (the parser reports it as the
+# NUL marker below); a quoted empty field stays an empty string.
+CSV_READ_OPTIONS = dict(_CSV_COMMON, nullValue="\u0000", emptyValue="", mode="PERMISSIVE")
 
 
 def _check_format(fmt: str) -> str:
@@ -49,7 +52,7 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     reading each CSV file in one task; leave it off for splittable scans.
     """
     fmt = _check_format(fmt)
-    options = dict(CSV_OPTIONS, multiLine=str(multiline).lower()) if fmt == "csv" else {}
+    options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower()) if fmt == "csv" else {}
     return read_path(spark, path, schema, fmt, options)
 
 
@@ -72,7 +75,7 @@ def write_table(
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
