@@ -22,11 +22,21 @@ def _col(c: Column | str) -> Column:
 def parse_reading_time(text: Column | str, pattern: str = READING_TIME_PATTERN) -> Column:
     """Parse text with ``pattern`` to TIMESTAMP_NTZ; null when it does not parse.
 
-    ``try_to_timestamp`` decides whether the text is a valid time in the
-    pattern (strictly: field widths, calendar dates); only then is it parsed
-    to a zone-free timestamp, so the session zone cannot shift any hour.
+    For the standard pattern the text goes through Spark's built-in string
+    to TIMESTAMP_NTZ cast, a hand-written parser much cheaper than a
+    pattern-driven one, and is kept only when the time prints back to the
+    very same text - which holds exactly for text in ``yyyy-MM-dd HH:mm:ss``
+    naming a real calendar time (so ISO forms, missing padding, stray spaces
+    or 24:00 are rejected).  Parsing is the costliest step of every report
+    scan, and neither path depends on the session time zone.
+
+    Any other pattern is parsed strictly with ``try_to_timestamp`` and, when
+    valid, again directly to TIMESTAMP_NTZ.
     """
     t = _col(text)
+    if pattern == READING_TIME_PATTERN:
+        cast = t.try_cast("timestamp_ntz")
+        return F.when(cast.cast("string") == t, cast)
     fmt = F.lit(pattern)
     return F.when(F.try_to_timestamp(t, fmt).isNotNull(), F.to_timestamp_ntz(t, fmt))
 

@@ -44,6 +44,16 @@ EXTREMES_COLUMNS = TREND_COLUMNS + ["metric", "direction", "rank"]
 EXTREME_METRICS = {"co2_intensity": "co2_intensity_avg", "cfe_pct": "cfe_pct_avg"}
 
 
+def small_sorted(df: DataFrame, *cols) -> DataFrame:
+    """Sort a small result (bounded by its keys, not by the input) in one task.
+
+    A single-partition exchange replaces the range partitioning of a global
+    sort, which needs an extra sampling job; only the aggregated result rows
+    are moved, the aggregation itself stays parallel.
+    """
+    return df.repartition(1).orderBy(*cols)
+
+
 def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "grid_readings")
 
@@ -61,7 +71,8 @@ def yearly_stats(readings: DataFrame, round_to: int | None = None) -> DataFrame:
     keyed = readings.select(
         year_of(parse_reading_time("datetime_utc")).alias("year"), "country", *REPORT_MEASURES.values()
     )
-    return summarize(keyed, ["year", "country"], round_to=round_to).select(*YEARLY_COLUMNS).orderBy("country", "year")
+    stats = summarize(keyed, ["year", "country"], round_to=round_to).select(*YEARLY_COLUMNS)
+    return small_sorted(stats, "country", "year")
 
 
 def run_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +182,8 @@ def monthly_trend(readings: DataFrame, country: str = DEFAULT_COUNTRY, round_to:
     keyed = readings.where(F.col("country") == F.lit(country)).select(
         year_month_label(parse_reading_time("datetime_utc")).alias("year_month"), *REPORT_MEASURES.values()
     )
-    return summarize(keyed, ["year_month"], stats=("avg",), round_to=round_to).select(*TREND_COLUMNS).orderBy("year_month")
+    trend = summarize(keyed, ["year_month"], stats=("avg",), round_to=round_to).select(*TREND_COLUMNS)
+    return small_sorted(trend, "year_month")
 
 
 def run_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +195,9 @@ def monthly_extremes(trend: DataFrame, k: int = EXTREMES_K) -> DataFrame:
 
     Equal means put the earlier month first and a null month last.
     """
-    ranked = extremes(trend, EXTREME_METRICS, k, tiebreak=[F.col("year_month").asc_nulls_last()])
+    # A trend holds at most one row per month: rank it in one task, with no
+    # shuffle for the window or the final sort.
+    ranked = extremes(trend.repartition(1), EXTREME_METRICS, k, tiebreak=[F.col("year_month").asc_nulls_last()])
     return ranked.orderBy("block", "rank").select(*EXTREMES_COLUMNS)
 
 
