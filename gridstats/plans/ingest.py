@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.functions.csvline import field_count, strip_one_cr
-from gridstats.functions.timeparse import parse_reading_time
 from gridstats.plans.curation import current_candidates, read_current, upsert_current
 from gridstats.plans.reports import readings_table
 from gridstats.schema import LANDED_HEADER, READINGS
-from gridstats.session import new_run_folder
+from gridstats.session import new_run_folder, shared_folder
 from gridstats.sources.files import read_readings, write_table
 from gridstats.sources.landed import N_FIELDS, landed_readings, parse_lines
 from gridstats.sources.tables import read_table
@@ -167,7 +166,11 @@ def incremental_ingest(
     many batches, to exercise recovery.  Returns the number of batches
     committed by this run.
     """
+    shared_folder(spark)  # makes sure a reliable checkpoint folder is set
     plan_path, record_path = f"{state_dir}/plan", f"{state_dir}/ingested"
+    # One row per landed file with its first landing, computed once per run
+    # (a checkpoint on shared storage cuts it from the landed lines).
+    arrivals = lines.groupBy("file_path").agg(F.min("landed_at").alias("first_landed_at")).checkpoint(eager=True)
     committed_now = 0
     written = 0
     while max_batches is None or committed_now < max_batches:
@@ -179,16 +182,17 @@ def incremental_ingest(
         if open_ids:
             batch_id = open_ids[0]
         else:
-            first = lines.groupBy("file_path").agg(F.min("landed_at").alias("first_landed_at"))
-            if record is not None:
-                first = first.join(record.select("file_path"), "file_path", "left_anti")
-            chosen = first.orderBy("first_landed_at", "file_path").limit(files_per_batch)
+            pending = arrivals if record is None else arrivals.join(record.select("file_path"), "file_path", "left_anti")
+            chosen = pending.orderBy("first_landed_at", "file_path").limit(files_per_batch)
             if chosen.isEmpty():
                 break
             batch_id = max(planned_ids | done_ids, default=-1) + 1
             write_table(chosen.withColumn("batch_id", F.lit(batch_id)), plan_path, partition_by=["batch_id"], dynamic_overwrite=True)
         files = spark.read.parquet(plan_path).where(F.col("batch_id") == batch_id).select("file_path", "first_landed_at")
-        batch_lines = lines.join(files.select("file_path"), "file_path", "left_semi")
+        # The batch's file names (at most files_per_batch) become a filter
+        # pushed into the scan of the landed lines.
+        names = [r.file_path for r in files.collect()]
+        batch_lines = lines.where(F.col("file_path").isin(names))
         readings, bad = landed_readings(batch_lines)
         write_table(readings.withColumn("batch_id", F.lit(batch_id)), f"{state_dir}/readings", partition_by=["batch_id"], dynamic_overwrite=True)
         write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{state_dir}/quarantine", partition_by=["batch_id"], dynamic_overwrite=True)
@@ -213,14 +217,3 @@ def run_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental_ingest(spark, lines, state, files_per_batch=8)
     return ingested_readings(spark, state)
 
-
-__all__ = [
-    "StopRequested",
-    "incremental_ingest",
-    "ingest_consolidate",
-    "ingested_readings",
-    "landed_file_summary",
-    "parse_reading_time",
-    "scan_csv",
-    "upsert_landed_readings",
-]
