@@ -19,24 +19,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Shape of a reading time in the standard pattern: ASCII digits and fixed separators.
+READING_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_reading_time(text: Column | str, pattern: str = READING_TIME_PATTERN) -> Column:
     """Parse text with ``pattern`` to TIMESTAMP_NTZ; null when it does not parse.
 
-    For the standard pattern the text goes through Spark's built-in string
-    to TIMESTAMP_NTZ cast, a hand-written parser much cheaper than a
-    pattern-driven one, and is kept only when the time prints back to the
-    very same text - which holds exactly for text in ``yyyy-MM-dd HH:mm:ss``
-    naming a real calendar time (so ISO forms, missing padding, stray spaces
-    or 24:00 are rejected).  Parsing is the costliest step of every report
-    scan, and neither path depends on the session time zone.
+    For the standard pattern, text of exactly nineteen characters in the
+    shape ``dddd-dd-dd dd:dd:dd`` goes through Spark's built-in string to
+    TIMESTAMP_NTZ cast, a hand-written parser much cheaper than a
+    pattern-driven one, which rejects impossible dates and times (February
+    30, hour 24, minute 60).  The result equals a strict parse with the
+    pattern, while parsing stays the cheapest possible step of every report
+    scan; neither path depends on the session time zone.
 
     Any other pattern is parsed strictly with ``try_to_timestamp`` and, when
     valid, again directly to TIMESTAMP_NTZ.
     """
     t = _col(text)
     if pattern == READING_TIME_PATTERN:
-        cast = t.try_cast("timestamp_ntz")
-        return F.when(cast.cast("string") == t, cast)
+        return F.when((F.length(t) == 19) & t.rlike(READING_TIME_SHAPE), t.try_cast("timestamp_ntz"))
     fmt = F.lit(pattern)
     return F.when(F.try_to_timestamp(t, fmt).isNotNull(), F.to_timestamp_ntz(t, fmt))
 

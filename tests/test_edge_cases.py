@@ -183,3 +183,21 @@ def test_no_python_in_report_plans(spark, capsys):
         text = capsys.readouterr().out
         assert "HashAggregate" in text
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_reading_time_is_strict(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up time texts: valid ones, impossible dates and times, and other forms.
+    texts = ["2021-02-29 00:00:00", "2024-02-29 23:59:59", "2021-01-01 24:00:00", "2021-01-01 00:60:00", "2021-01-01 00:00:60",
+             "2021-13-01 00:00:00", "2021-04-31 12:00:00", "2021-01-01T00:00:00", " 2021-01-01 00:00:00", "2021-01-01 00:00:00 ",
+             "2021-01-01 00:00:00\n", "2021-1-01 00:00:00", "2021-01-01 00:00:00.0", "2021-03-28 02:30:00", "٢٠٢١-01-01 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "datetime_utc string")
+    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
+    strict = F.when(F.try_to_timestamp("datetime_utc", fmt).isNotNull(), F.to_timestamp_ntz("datetime_utc", fmt))
+    got = df.select(parse_reading_time("datetime_utc").cast("string").alias("g"), strict.cast("string").alias("s")).collect()
+    assert all(r.g == r.s for r in got)
+    assert sum(r.g is not None for r in got) == 2
+    sql = sql_reports._TS
+    back = df.selectExpr(f"CAST({sql} AS STRING) AS g").collect()
+    assert [r.g for r in back] == [r.g for r in got]
