@@ -45,13 +45,13 @@ def stat_columns(
 
 def summarize(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str | Column],
     measures: Mapping[str, str] = REPORT_MEASURES,
     stats: Sequence[str] = ("avg", "min", "max"),
     round_to: int | None = None,
     count_as: str | None = None,
 ) -> DataFrame:
-    """Group ``df`` by ``keys`` and compute ``stats`` for every measure.
+    """Group ``df`` by ``keys`` (names or key expressions) and compute ``stats`` for every measure.
 
     ``count_as`` adds the group's row count under that name, right after the
     keys.  ``round_to`` rounds every statistic to that many decimals, halves

@@ -68,11 +68,10 @@ def with_time(readings: DataFrame) -> DataFrame:
 
 def yearly_stats(readings: DataFrame, round_to: int | None = None) -> DataFrame:
     """Yearly mean, minimum and maximum of both measures per country, ordered by country, year."""
-    keyed = readings.select(
-        year_of(parse_reading_time("datetime_utc")).alias("year"), "country", *REPORT_MEASURES.values()
-    )
-    stats = summarize(keyed, ["year", "country"], round_to=round_to).select(*YEARLY_COLUMNS)
-    return small_sorted(stats, "country", "year")
+    # Grouping on the key expression directly keeps the plan to one
+    # aggregation step; its output columns are already in report order.
+    year = year_of(parse_reading_time("datetime_utc")).alias("year")
+    return small_sorted(summarize(readings, [year, "country"], round_to=round_to), "country", "year")
 
 
 def run_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,11 +178,9 @@ def monthly_trend(readings: DataFrame, country: str = DEFAULT_COUNTRY, round_to:
     The country filter is on a stored column, so it reaches the Parquet scan
     as a pushed filter.
     """
-    keyed = readings.where(F.col("country") == F.lit(country)).select(
-        year_month_label(parse_reading_time("datetime_utc")).alias("year_month"), *REPORT_MEASURES.values()
-    )
-    trend = summarize(keyed, ["year_month"], stats=("avg",), round_to=round_to).select(*TREND_COLUMNS)
-    return small_sorted(trend, "year_month")
+    month = year_month_label(parse_reading_time("datetime_utc")).alias("year_month")
+    mine = readings.where(F.col("country") == F.lit(country))
+    return small_sorted(summarize(mine, [month], stats=("avg",), round_to=round_to), "year_month")
 
 
 def run_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
