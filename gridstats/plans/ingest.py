@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from gridstats.functions.csvline import field_count, strip_one_cr
 from gridstats.plans.curation import current_candidates, read_current, upsert_current
-from gridstats.plans.reports import readings_table
+from gridstats.plans.reports import readings_table, yearly_stats
 from gridstats.schema import LANDED_HEADER, READINGS
 from gridstats.session import new_run_folder, shared_folder
-from gridstats.sources.files import read_readings, write_table
+from gridstats.sources.files import CSV_READ_OPTIONS, read_readings, write_table
 from gridstats.sources.landed import N_FIELDS, landed_readings, parse_lines
 from gridstats.sources.tables import read_table
 
@@ -217,3 +217,36 @@ def run_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental_ingest(spark, lines, state, files_per_batch=8)
     return ingested_readings(spark, state)
 
+
+
+# ---------------------------------------------------------------- sources and sinks as jobs
+
+
+def scan_parquet(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
+    """Write readings as Parquet and read them back with the declared schema."""
+    write_table(readings, path, "parquet")
+    return read_readings(spark, path, "parquet")
+
+
+def run_scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "scan_parquet")
+    return scan_parquet(spark, readings_table(spark, tables_dir), f"{out}/readings.parquet")
+
+
+def sink_result(spark: SparkSession, result: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Write a small result table as one file in ``fmt`` and read it back with its own schema."""
+    write_table(result, path, fmt, single_file=True)
+    reader = spark.read.schema(result.schema)
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS)
+    return reader.format(fmt).load(path)
+
+
+def run_sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "sink_csv")
+    return sink_result(spark, yearly_stats(readings_table(spark, tables_dir)), f"{out}/yearly_stats.csv", "csv")
+
+
+def run_sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "sink_parquet")
+    return sink_result(spark, yearly_stats(readings_table(spark, tables_dir)), f"{out}/yearly_stats.parquet", "parquet")

@@ -337,3 +337,41 @@ def approx_distinct_zone_hours(readings: DataFrame, rsd: float = 0.01) -> DataFr
 
 def run_approx_distinct_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_zone_hours(readings_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def calendar_keys(readings: DataFrame) -> DataFrame:
+    """Every reading with its parsed time and calendar keys: the shared first step of the reports."""
+    ts = parse_reading_time("datetime_utc")
+    return readings.select(
+        "source_file",
+        "line_no",
+        "country",
+        "zone_id",
+        ts.alias("ts"),
+        year_of(ts).alias("year"),
+        F.month(ts).alias("month"),
+        year_month_label(ts).alias("year_month"),
+        F.to_date(ts).alias("day"),
+        hour_of_day(ts).alias("hour_of_day"),
+    )
+
+
+def run_calendar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar_keys(readings_table(spark, tables_dir))
+
+
+def filter_country(readings: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The readings of one country, matched exactly; the filter is pushed into the scan."""
+    return readings.where(F.col("country") == F.lit(country))
+
+
+def run_filter_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filter_country(readings_table(spark, tables_dir))
+
+
+def run_round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly statistics through the DataFrame API with every value rounded to six places."""
+    return yearly_stats(readings_table(spark, tables_dir), round_to=6)

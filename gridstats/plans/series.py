@@ -192,3 +192,12 @@ def run_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_run_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_time_series(points_table(spark, tables_dir))
+
+
+def run_filter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored points the yearly dashboard reads, before pivoting: one measurement, two countries,
+    a half-open time range and three fields, with the known tags as columns."""
+    chosen = select_points(
+        points_table(spark, tables_dir), "query1_rdd", ["Year", "CO2_int_avg", "CFE_%_avg"], tag_filter={"Country": ["Valtoria", "Norrheim"]}
+    )
+    return flatten_tags(chosen)
