@@ -41,3 +41,18 @@ def test_extremes_reuse_one_trend(spark, capsys):
 def test_zone_month_ranking_is_a_top_k_not_a_sort(spark, capsys):
     text = formatted(reports.zone_months_ranked(readings_table(spark, data_dir("sf0.001"))), capsys)
     assert "TakeOrderedAndProject" in text
+
+
+def test_upsert_reads_only_touched_partitions(spark, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    from gridstats.plans import curation
+
+    readings = readings_table(spark, data_dir("sf0.001"))
+    table = str(tmp_path / "current")
+    curation.upsert_current(spark, table, curation.current_candidates(readings))
+    fresh = curation.with_current_partitions(curation.current_candidates(readings.where(F.col("zone_id") == "VT-00001")))
+    current = spark.read.parquet(table).select(*fresh.columns)
+    merged = current.join(fresh.select(*curation.CURRENT_PARTITIONS).distinct(), curation.CURRENT_PARTITIONS, "left_semi")
+    text = formatted(merged, capsys)
+    assert "dynamicpruningexpression(zone_bucket" in text and "dynamicpruningexpression(ts_year" in text
