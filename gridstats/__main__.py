@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--points", help="points table to publish the result to")
     parser.add_argument("--country", default="Valtoria")
     parser.add_argument("--timed", action="store_true", help="collect only, print the time")
+    parser.add_argument("--overwrite", action="store_true", help="replace result files that already exist")
     parser.add_argument("--runs", type=int, default=1)
     parser.add_argument("--run-log", help="Parquet run log to append timings to")
     parser.add_argument("--master", default=None)
@@ -36,7 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     try:
         for run_num in range(1, args.runs + 1):
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            result = run_job(spark, args.query, args.api, args.format, args.input, args.output, args.points, args.country, args.timed)
+            result = run_job(
+                spark, args.query, args.api, args.format, args.input, args.output, args.points, args.country, args.timed,
+                mode="overwrite" if args.overwrite else "errorifexists",
+            )
             logged.append((f"perf_query{args.query}_{args.api}_{args.format}", run_num, started, result.seconds))
             print(f"run {run_num}: {result.seconds:.3f} s")
     except InputNotFoundError as err:

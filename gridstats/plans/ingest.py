@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.functions.csvline import field_count, strip_one_cr
+from gridstats.operators.latest import upsert
 from gridstats.plans.curation import current_candidates, read_current, upsert_current
 from gridstats.plans.reports import readings_table, yearly_stats
 from gridstats.schema import LANDED_HEADER, READINGS
@@ -108,6 +109,19 @@ def landed_current_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current_candidates(readings), bad
 
 
+QUARANTINE_BUCKETS = 16
+
+
+def merge_quarantine(spark: SparkSession, quarantine_path: str, bad: DataFrame, buckets: int = QUARANTINE_BUCKETS) -> None:
+    """Merge malformed lines into a quarantine table keyed by (file_path, line_no), earliest landing kept.
+
+    Merging makes reruns and replayed micro-batches leave the quarantine
+    unchanged; the table is partitioned by a hash bucket of the file.
+    """
+    bucket = F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("int")
+    upsert(spark, quarantine_path, bad.withColumn("file_bucket", bucket), ["file_path", "line_no"], ["landed_at"], ["file_bucket"], keep="first")
+
+
 def upsert_landed_readings(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge landed lines into the current readings table in place by (zone_id, ts).
 
@@ -116,7 +130,7 @@ def upsert_landed_readings(spark: SparkSession, lines: DataFrame, table_path: st
     nothing.  Malformed lines go to the quarantine table.
     """
     rows, bad = landed_current_rows(lines)
-    write_table(bad, quarantine_path, "parquet")
+    merge_quarantine(spark, quarantine_path, bad)
     upsert_current(spark, table_path, rows)
     return read_current(spark, table_path)
 

@@ -60,20 +60,23 @@ def write_table(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
     single_file: bool = False,
     dynamic_overwrite: bool = False,
 ) -> None:
     """Write ``df`` as CSV (header-less, lossless options) or Parquet.
 
+    By default an existing ``path`` is an error, so nothing already stored
+    there is replaced; pass ``mode="overwrite"`` to replace it.
+    ``dynamic_overwrite`` replaces only the partitions present in ``df``
+    (used for the partitioned state tables a job maintains).
     ``single_file`` coalesces to one task and is meant for small result
-    tables only.  ``dynamic_overwrite`` replaces only the partitions present
-    in ``df``.
+    tables only.
     """
     fmt = _check_format(fmt)
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode)
+    writer = out.write.mode("overwrite" if dynamic_overwrite else mode)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     if dynamic_overwrite:

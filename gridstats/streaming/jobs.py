@@ -27,6 +27,7 @@ from gridstats.functions.timeparse import parse_reading_time, year_month_label,
 from gridstats.operators.latest import upsert
 from gridstats.plans.benchmarks import RUN_KEY, run_time_stats
 from gridstats.plans.curation import current_candidates, read_current, upsert_current
+from gridstats.plans.ingest import merge_quarantine
 from gridstats.plans.reports import DEFAULT_COUNTRY, TREND_COLUMNS, YEARLY_COLUMNS
 from gridstats.schema import JOB_RUNS, LANDED_LINES, READINGS
 from gridstats.session import new_run_folder
@@ -75,6 +76,9 @@ def _finish_means(state: DataFrame) -> DataFrame:
 def stream_yearly_stats(spark: SparkSession, source: str, result_path: str, checkpoint: str, glob: str | None = None, max_files: int | None = None) -> None:
     """Keep the yearly country statistics of a reading stream up to date in ``result_path``.
 
+    ``result_path`` belongs to the job: every micro-batch replaces it with
+    the statistics so far.
+
     No row is dropped for lateness: the state holds one row per (year,
     country), a bounded table, so past years keep updating.
     """
@@ -97,7 +101,7 @@ def stream_monthly_trend(
     glob: str | None = None,
     max_files: int | None = None,
 ) -> None:
-    """Keep one country's monthly trend of a reading stream up to date in ``result_path``."""
+    """Keep one country's monthly trend of a reading stream up to date in ``result_path`` (replaced per micro-batch)."""
     readings = stream_files(spark, source, READINGS, glob, max_files).where(F.col("country") == F.lit(country))
     keyed = readings.select(year_month_label(parse_reading_time("datetime_utc")).alias("year_month"), "co2_intensity_direct", "cfe_pct")
     state = _measure_state(keyed, ["year_month"], stats=False)
@@ -184,8 +188,7 @@ def stream_ingest_lines(
         readings, bad = landed_readings(batch)
         bucket = F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS)).cast("int")
         upsert(session, table_path, readings.withColumn("file_bucket", bucket), ["source_file", "line_no"], ["ingested_at"], ["file_bucket"], keep="first")
-        bad_bucket = F.pmod(F.xxhash64("file_path"), F.lit(FILE_BUCKETS)).cast("int")
-        upsert(session, quarantine_path, bad.withColumn("file_bucket", bad_bucket), ["file_path", "line_no"], ["landed_at"], ["file_bucket"], keep="first")
+        merge_quarantine(session, quarantine_path, bad)
 
     _run(lines.writeStream.foreachBatch(merge), checkpoint)
 
