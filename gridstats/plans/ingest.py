@@ -156,6 +156,17 @@ def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _batch_ids(plan: DataFrame | None, record: DataFrame | None) -> tuple[int | None, int | None]:
+    """(first planned but uncommitted batch id, highest planned batch id); None where there is none."""
+    if plan is None:
+        return None, None
+    planned = plan.select("batch_id").distinct()
+    pending = planned if record is None else planned.join(record.select("batch_id").distinct(), "batch_id", "left_anti")
+    open_id = pending.agg(F.min("batch_id")).first()[0]
+    last_id = planned.agg(F.max("batch_id")).first()[0]
+    return open_id, last_id
+
+
 def incremental_ingest(
     spark: SparkSession,
     lines: DataFrame,
@@ -190,17 +201,17 @@ def incremental_ingest(
     while max_batches is None or committed_now < max_batches:
         record = _read_optional(spark, record_path)
         plan = _read_optional(spark, plan_path)
-        done_ids = {r.batch_id for r in record.select("batch_id").distinct().collect()} if record is not None else set()
-        planned_ids = {r.batch_id for r in plan.select("batch_id").distinct().collect()} if plan is not None else set()
-        open_ids = sorted(planned_ids - done_ids)
-        if open_ids:
-            batch_id = open_ids[0]
+        # Only two numbers come back to the driver: the first planned batch
+        # without a commit, and the highest batch id so far.
+        open_id, last_id = _batch_ids(plan, record)
+        if open_id is not None:
+            batch_id = open_id
         else:
             pending = arrivals if record is None else arrivals.join(record.select("file_path"), "file_path", "left_anti")
             chosen = pending.orderBy("first_landed_at", "file_path").limit(files_per_batch)
             if chosen.isEmpty():
                 break
-            batch_id = max(planned_ids | done_ids, default=-1) + 1
+            batch_id = 0 if last_id is None else last_id + 1
             write_table(chosen.withColumn("batch_id", F.lit(batch_id)), plan_path, partition_by=["batch_id"], dynamic_overwrite=True)
         files = spark.read.parquet(plan_path).where(F.col("batch_id") == batch_id).select("file_path", "first_landed_at")
         # The batch's file names (at most files_per_batch) become a filter

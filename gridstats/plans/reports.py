@@ -58,11 +58,6 @@ def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "grid_readings")
 
 
-def with_time(readings: DataFrame) -> DataFrame:
-    """Readings with the parsed reading time ``ts``."""
-    return readings.withColumn("ts", parse_reading_time("datetime_utc"))
-
-
 # ---------------------------------------------------------------- yearly
 
 
