@@ -64,15 +64,14 @@ def upsert(
     first use.
     """
     shared_folder(spark)  # makes sure a reliable checkpoint folder is set
-    fresh = latest_per_key(updates, keys, order, keep)
     if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).select(*updates.columns)
-        touched = fresh.select(*partition_cols).distinct()
-        current = current.join(touched, [*partition_cols], "left_semi")
-        merged = latest_per_key(current.unionByName(fresh), keys, order, keep)
-        merged = merged.checkpoint(eager=True)
+        # The partitions the new rows fall in; the semi-join lets Spark prune
+        # the scan of the table to them (dynamic partition pruning).
+        touched = updates.select(*partition_cols).distinct()
+        current = spark.read.parquet(table_path).select(*updates.columns).join(touched, [*partition_cols], "left_semi")
+        merged = latest_per_key(current.unionByName(updates), keys, order, keep).checkpoint(eager=True)
     else:
-        merged = fresh
+        merged = latest_per_key(updates, keys, order, keep)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
