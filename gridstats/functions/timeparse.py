@@ -50,8 +50,14 @@ def year_of(ts: Column | str) -> Column:
 
 
 def year_month_label(ts: Column | str) -> Column:
-    """Zero-padded month label such as ``2022_03``; sorts in time order."""
-    return F.date_format(_col(ts), "yyyy_MM")
+    """Zero-padded month label such as ``2022_03``; sorts in time order.
+
+    Built from the extracted year and month, which never depend on the
+    session time zone (formatting a timestamp can, around a daylight-saving
+    gap).
+    """
+    c = _col(ts)
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("_"), F.lpad(F.month(c).cast("string"), 2, "0"))
 
 
 def hour_of_day(ts: Column | str) -> Column:

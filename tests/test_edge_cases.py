@@ -201,3 +201,28 @@ def test_reading_time_is_strict(spark):
     sql = sql_reports._TS
     back = df.selectExpr(f"CAST({sql} AS STRING) AS g").collect()
     assert [r.g for r in back] == [r.g for r in got]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Rome", "Pacific/Apia"])
+def test_reports_do_not_depend_on_session_zone(spark, zone):
+    # Made-up readings around daylight-saving gaps and month ends.
+    times = ["2021-03-14 02:30:00", "2021-03-28 02:00:00", "2021-03-31 23:00:00", "2021-04-01 00:00:00", "2011-12-30 00:00:00"]
+    df = readings(spark, [reading(t, co2=float(i)) for i, t in enumerate(times, 1)])
+    utc = {
+        "trend": reports.monthly_trend(df).collect(),
+        "hours": reports.hour_of_day_profile(df).collect(),
+        "days": reports.daily_stats(df).collect(),
+        "sql": sql_reports.monthly_trend_sql(spark, df).collect(),
+    }
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        other = {
+            "trend": reports.monthly_trend(df).collect(),
+            "hours": reports.hour_of_day_profile(df).collect(),
+            "days": reports.daily_stats(df).collect(),
+            "sql": sql_reports.monthly_trend_sql(spark, df).collect(),
+        }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+    assert [r.year_month for r in utc["trend"]] == ["2011_12", "2021_03", "2021_04"]
