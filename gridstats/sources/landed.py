@@ -118,3 +118,29 @@ def parse_lines(lines: DataFrame, pattern: str = READING_TIME_PATTERN) -> DataFr
         raw["estimation_method"].alias("estimation_method"),
         F.when(corrupt, F.col("text")).alias("corrupt_record"),
     )
+
+
+def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
+    """Read landed CSV files as text into the landed-lines shape (file_path, line_no, line, landed_at).
+
+    Each file is read whole (``wholetext``; a landed file holds one zone and
+    one year, so its size is bounded) and split on line feeds, which numbers
+    its lines from 1 without any per-line Python; a carriage return before a
+    line feed stays part of the line, as in the landed-lines table.  The
+    landing time is the file's modification time as a UTC wall clock.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", str(recursive).lower())
+        .text(path, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.expr(
+                "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+                " + make_dt_interval(0, 0, 0, CAST(unix_micros(_metadata.file_modification_time) AS DECIMAL(20, 0)) / 1000000)"
+            ).alias("landed_at"),
+            F.regexp_replace("value", "\n\\z", "").alias("text"),
+            F.length("value").alias("size"),
+        )
+    )
+    lines = files.where(F.col("size") > 0).select("file_path", "landed_at", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "landed_at")

@@ -148,3 +148,24 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, tmp_path):
     keys = [(r.zone_id, r.ts) for r in first]
     assert len(keys) == len(set(keys))
     assert not diff_rows(first, expected.select(*curation.CURRENT_COLUMNS).collect())
+
+
+def test_read_landed_files_numbers_lines_and_keeps_carriage_returns(spark, tmp_path):
+    from gridstats.sources.landed import read_landed_files
+
+    # Made-up landed files: one with CRLF endings and a quoted zone name, one without a final newline.
+    folder = tmp_path / "inbox" / "VT-1"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(
+        (LANDED_HEADER + "\r\n" + '2021-01-01 00:00:00,Valtoria,"Ridge, North",VT-1,1,2,3,4,src,true,\r\n').encode("utf-8")
+    )
+    (folder / "b.csv").write_bytes((LANDED_HEADER + "\n2021-01-01 01:00:00,Valtoria,Z,VT-1,1,2,3,4,src,false,").encode("utf-8"))
+    (folder / "empty.csv").write_bytes(b"")
+    landed = read_landed_files(spark, str(tmp_path / "inbox"))
+    rows = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in landed.collect())
+    assert [(f, n) for f, n, _ in rows] == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2)]
+    assert rows[1][2].endswith("\r") and not rows[3][2].endswith("\r")
+    assert dict(landed.dtypes) == {"file_path": "string", "line_no": "bigint", "line": "string", "landed_at": "timestamp_ntz"}
+    readings, bad = landed_readings(landed)
+    assert sorted(r.zone_name for r in readings.collect()) == ["Ridge, North", "Z"]
+    assert bad.count() == 0
