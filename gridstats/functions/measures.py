@@ -31,8 +31,13 @@ def _quote(name: str) -> str:
 
 
 def units_sql(value: str, scale: int = MEASURE_SCALE) -> str:
-    """SQL: the value in whole units of ``10**-scale`` as BIGINT (exact for values with ``scale`` decimals)."""
-    return f"CAST(ROUND({value} * {10**scale}) AS BIGINT)"
+    """SQL: the value in whole units of ``10**-scale`` as BIGINT (exact for values with ``scale`` decimals).
+
+    For such a value, ``value * 10**scale`` lies within a rounding error of
+    a whole number, which ``rint`` returns; unlike ``ROUND`` on a double it
+    needs no decimal arithmetic per row.
+    """
+    return f"CAST(rint({value} * {10**scale}) AS BIGINT)"
 
 
 def units_mean_sql(sum_units: str, n: str, scale: int = MEASURE_SCALE) -> str:
