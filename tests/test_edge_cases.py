@@ -226,3 +226,26 @@ def test_reports_do_not_depend_on_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
     assert [r.year_month for r in utc["trend"]] == ["2011_12", "2021_03", "2021_04"]
+
+
+def test_reading_time_matches_strict_parse_on_fuzzed_text(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    # Made-up time texts: valid templates with random characters swapped in.
+    rng = random.Random(11)
+    alphabet = "0123456789 +-:.TZa\t/"
+    templates = ["2021-01-01 00:00:00", "2024-02-29 23:59:59", "2021-12-31 23:00:00", "0001-01-01 00:00:00"]
+    texts = []
+    for _ in range(20000):
+        chars = list(rng.choice(templates))
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            chars[rng.randrange(19)] = rng.choice(alphabet)
+        texts.append("".join(chars))
+    df = spark.createDataFrame([(t,) for t in texts], "datetime_utc string")
+    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
+    strict = F.when(F.try_to_timestamp("datetime_utc", fmt).isNotNull(), F.to_timestamp_ntz("datetime_utc", fmt))
+    compared = df.select(parse_reading_time("datetime_utc").cast("string").alias("g"), strict.cast("string").alias("s"))
+    assert compared.where("g IS DISTINCT FROM s").count() == 0
+    assert compared.where("s IS NOT NULL").count() > 1000
