@@ -169,3 +169,54 @@ def test_read_landed_files_numbers_lines_and_keeps_carriage_returns(spark, tmp_p
     readings, bad = landed_readings(landed)
     assert sorted(r.zone_name for r in readings.collect()) == ["Ridge, North", "Z"]
     assert bad.count() == 0
+
+
+def brute_parse_lines(rows):
+    """Every line but line 1, typed, with the text of failing lines kept."""
+    out = []
+    for path, no, line, _ in rows:
+        if no == 1:
+            continue
+        text = _strip(line)
+        fields = _fields(text)
+        raw = [(f if f != "" else None) for f in fields[:11]] + [None] * max(0, 11 - len(fields))
+        values = dict(zip(READING_FIELDS, raw))
+        ts = _time(values["datetime_utc"])
+        measures = {k: _number(values[k]) for k in MEASURES}
+        flag = {"true": True, "false": False}.get(values["is_estimated"])
+        corrupt = (
+            not text
+            or len(fields) != 11
+            or (values["datetime_utc"] is not None and ts is None)
+            or (values["is_estimated"] is not None and flag is None)
+            or any(values[k] is not None and measures[k] is None for k in MEASURES)
+        )
+        out.append(
+            (path, no, ts, values["country"], values["zone_name"], values["zone_id"], measures["co2_intensity_direct"],
+             measures["co2_intensity_lca"], measures["cfe_pct"], measures["renewable_pct"], values["data_source"], flag,
+             values["estimation_method"], text if corrupt else None)
+        )
+    return out
+
+
+def test_parse_lines_equals_brute_force(spark):
+    folder = data_dir("odd")
+    got = parse_lines(read_table(spark, folder, "landed_lines")).collect()
+    assert not diff_rows(got, brute_parse_lines(landed_rows(folder)))
+
+
+def test_union_all_keeps_every_row(spark):
+    folder = data_dir("odd")
+    readings = pq.read_table(f"{folder}/grid_readings.parquet").to_pylist()
+    want = [("readings", r["country"], r["datetime_utc"], r["co2_intensity_direct"], r["cfe_pct"], r["source_file"], r["line_no"]) for r in readings]
+    for path, no, line, _ in landed_rows(folder):
+        text = _strip(line)
+        if no == 1 or text == LANDED_HEADER or not text:
+            continue
+        fields = _fields(text)
+        if len(fields) != 11:
+            continue
+        f = [(x if x != "" else None) for x in fields]
+        want.append(("landed", f[1], f[0], _number(f[4]), _number(f[6]), path, no))
+    got = curation.union_all(read_table(spark, folder, "grid_readings"), read_table(spark, folder, "landed_lines")).collect()
+    assert not diff_rows(got, want)
