@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "gridstats", shuffl
 
     AQE re-plans joins and coalesces small shuffle partitions at run time and
     splits skewed join partitions; the session clock is UTC because readings
-    are stored on a UTC wall clock.
+    are stored on a UTC wall clock; checkpoint files are cleaned up once
+    unreferenced.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -30,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "gridstats", shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Merges and medians checkpoint intermediate tables; let Spark remove
+        # those files once nothing refers to them, so a long-running stream
+        # does not accumulate them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
