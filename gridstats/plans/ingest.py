@@ -24,7 +24,7 @@ from gridstats.plans.reports import readings_table, yearly_stats
 from gridstats.schema import LANDED_HEADER, READINGS
 from gridstats.session import new_run_folder, shared_folder
 from gridstats.sources.files import CSV_READ_OPTIONS, read_readings, write_table
-from gridstats.sources.landed import N_FIELDS, landed_readings, parse_lines
+from gridstats.sources.landed import N_FIELDS, landed_readings, list_landed_files, parse_lines, read_landed_files
 from gridstats.sources.tables import read_table
 
 READING_COLUMNS = READINGS.fieldNames()
@@ -177,6 +177,7 @@ def incremental_ingest(
 ) -> int:
     """Ingest landed files not ingested before, ``files_per_batch`` files at a time in landing order.
 
+    ``lines`` is a landed-lines table (file_path, line_no, line, landed_at).
     State under ``state_dir``: ``plan`` (files of each batch), ``readings``
     and ``quarantine`` (rows of each batch) and ``ingested`` (the durable
     record of committed files), all partitioned by ``batch_id``.  A batch is
@@ -192,10 +193,40 @@ def incremental_ingest(
     committed by this run.
     """
     shared_folder(spark)  # makes sure a reliable checkpoint folder is set
-    plan_path, record_path = f"{state_dir}/plan", f"{state_dir}/ingested"
     # One row per landed file with its first landing, computed once per run
     # (a checkpoint on shared storage cuts it from the landed lines).
     arrivals = lines.groupBy("file_path").agg(F.min("landed_at").alias("first_landed_at")).checkpoint(eager=True)
+    # The batch's file names (at most files_per_batch) become a filter pushed
+    # into the scan of the landed lines.
+    return _ingest_batches(
+        spark, arrivals, lambda names: lines.where(F.col("file_path").isin(names)), state_dir, files_per_batch, max_batches, stop_after_write
+    )
+
+
+def incremental_ingest_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    files_per_batch: int = 64,
+    max_batches: int | None = None,
+    stop_after_write: int | None = None,
+) -> int:
+    """:func:`incremental_ingest` straight from a landing folder of CSV files.
+
+    Files are listed without reading them, and each batch reads only its
+    own files, so the work of a run grows with the newly landed files, not
+    with everything landed so far.  A file's landing time is its
+    modification time.
+    """
+    shared_folder(spark)
+    arrivals = list_landed_files(spark, landing_dir).checkpoint(eager=True)
+    return _ingest_batches(
+        spark, arrivals, lambda names: read_landed_files(spark, names), state_dir, files_per_batch, max_batches, stop_after_write
+    )
+
+
+def _ingest_batches(spark, arrivals, lines_of, state_dir, files_per_batch, max_batches, stop_after_write) -> int:
+    plan_path, record_path = f"{state_dir}/plan", f"{state_dir}/ingested"
     committed_now = 0
     written = 0
     while max_batches is None or committed_now < max_batches:
@@ -214,11 +245,8 @@ def incremental_ingest(
             batch_id = 0 if last_id is None else last_id + 1
             write_table(chosen.withColumn("batch_id", F.lit(batch_id)), plan_path, partition_by=["batch_id"], dynamic_overwrite=True)
         files = spark.read.parquet(plan_path).where(F.col("batch_id") == batch_id).select("file_path", "first_landed_at")
-        # The batch's file names (at most files_per_batch) become a filter
-        # pushed into the scan of the landed lines.
         names = [r.file_path for r in files.collect()]
-        batch_lines = lines.where(F.col("file_path").isin(names))
-        readings, bad = landed_readings(batch_lines)
+        readings, bad = landed_readings(lines_of(names))
         write_table(readings.withColumn("batch_id", F.lit(batch_id)), f"{state_dir}/readings", partition_by=["batch_id"], dynamic_overwrite=True)
         write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{state_dir}/quarantine", partition_by=["batch_id"], dynamic_overwrite=True)
         written += 1

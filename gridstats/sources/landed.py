@@ -15,7 +15,7 @@ expressions, ``try_cast``), so parsing is vectorized on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.functions.csvline import empty_to_null, field_count, parse_double, parse_flag, split_reading_fields, strip_one_cr
@@ -120,8 +120,28 @@ def parse_lines(lines: DataFrame, pattern: str = READING_TIME_PATTERN) -> DataFr
     )
 
 
-def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
-    """Read landed CSV files as text into the landed-lines shape (file_path, line_no, line, landed_at).
+def _ntz_from_instant(column: str) -> Column:
+    """A TIMESTAMP column as the UTC wall clock in TIMESTAMP_NTZ, whatever the session time zone."""
+    return F.expr(
+        "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+        f" + make_dt_interval(0, 0, 0, CAST(unix_micros({column}) AS DECIMAL(20, 0)) / 1000000)"
+    )
+
+
+def list_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
+    """Files under ``path`` with their landing time: (file_path, first_landed_at).
+
+    Uses the binary-file source with only path and modification time
+    selected, so no file content is read.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
+    return listing.select(F.col("path").alias("file_path"), _ntz_from_instant("modificationTime").alias("first_landed_at"))
+
+
+def read_landed_files(spark, path, recursive: bool = True) -> DataFrame:
+    """Read landed CSV files (a folder, a glob or a list of paths) as text into the landed-lines shape.
+
+    Columns: file_path, line_no, line, landed_at.
 
     Each file is read whole (``wholetext``; a landed file holds one zone and
     one year, so its size is bounded) and split on line feeds, which numbers
@@ -134,10 +154,7 @@ def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
         .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.expr(
-                "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-                " + make_dt_interval(0, 0, 0, CAST(unix_micros(_metadata.file_modification_time) AS DECIMAL(20, 0)) / 1000000)"
-            ).alias("landed_at"),
+            _ntz_from_instant("_metadata.file_modification_time").alias("landed_at"),
             F.regexp_replace("value", "\n\\z", "").alias("text"),
             F.length("value").alias("size"),
         )

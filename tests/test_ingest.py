@@ -220,3 +220,27 @@ def test_union_all_keeps_every_row(spark):
         want.append(("landed", f[1], f[0], _number(f[4]), _number(f[6]), path, no))
     got = curation.union_all(read_table(spark, folder, "grid_readings"), read_table(spark, folder, "landed_lines")).collect()
     assert not diff_rows(got, want)
+
+
+def test_incremental_ingest_from_a_landing_folder(spark, tmp_path):
+    from gridstats.sources.landed import read_landed_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rows = landed_rows(data_dir("sf0.001"))
+    by_file = {}
+    for path, no, line, _ in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_file.setdefault(path, {})[no] = line
+    names = sorted(by_file)
+    for i, path in enumerate(names):
+        text = "\n".join(by_file[path][n] for n in sorted(by_file[path])) + "\n"
+        (landing / f"f{i:03d}.csv").write_text(text, encoding="utf-8")
+    state = str(tmp_path / "state")
+    with pytest.raises(ingest.StopRequested):
+        ingest.incremental_ingest_folder(spark, str(landing), state, files_per_batch=2, stop_after_write=1)
+    ingest.incremental_ingest_folder(spark, str(landing), state, files_per_batch=2)
+    assert ingest.incremental_ingest_folder(spark, str(landing), state, files_per_batch=2) == 0
+    got = ingest.ingested_readings(spark, state)
+    want, _ = landed_readings(read_landed_files(spark, str(landing)))
+    assert not diff_rows(got.collect(), want.collect())
+    assert got.count() > 0
