@@ -1,8 +1,13 @@
-"""Command line: ``python -m gridstats <query> <api> <format> --input PATH --output DIR [--points PATH]``.
+"""Command line.
 
-Runs one report job (see :mod:`gridstats.plans.jobs`) and prints the elapsed
-seconds.  ``--runs N --timed`` repeats the timed job N times and appends one
-line per run to a run log (measurement, run number, started_at, job_time).
+``python -m gridstats <query> <api> <format> --input PATH --output DIR [--points PATH]``
+runs one report job (see :mod:`gridstats.plans.jobs`) and prints the
+elapsed seconds.  ``--runs N --timed`` repeats the timed job N times and
+appends one line per run to a run log (measurement, run number, started_at,
+job_time).
+
+``python -m gridstats ingest --landing DIR --state DIR`` loads the landed
+files not loaded before (see :func:`gridstats.plans.ingest.incremental_ingest_folder`).
 """
 
 from __future__ import annotations
@@ -16,7 +21,25 @@ from gridstats.session import build_session
 from gridstats.sources.tables import InputNotFoundError
 
 
+def ingest_main(argv: list[str]) -> int:
+    from gridstats.plans.ingest import incremental_ingest_folder
+
+    parser = argparse.ArgumentParser(prog="gridstats ingest", description="Load newly landed reading files")
+    parser.add_argument("--landing", required=True, help="folder of landed CSV files")
+    parser.add_argument("--state", required=True, help="folder of the readings, quarantine and ingest record")
+    parser.add_argument("--files-per-batch", type=int, default=64)
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    batches = incremental_ingest_folder(spark, args.landing, args.state, files_per_batch=args.files_per_batch)
+    print(f"committed {batches} batches")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "ingest":
+        return ingest_main(argv[1:])
     parser = argparse.ArgumentParser(prog="gridstats", description="Carbon-intensity reports on Spark")
     parser.add_argument("query", type=int, choices=QUERIES)
     parser.add_argument("api", choices=APIS)

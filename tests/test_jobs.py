@@ -59,3 +59,16 @@ def test_timed_runs_are_logged(spark, inputs, tmp_path):
     assert sorted(r.run_num for r in rows) == [1, 2]
     assert {r.measurement for r in rows} == {"perf_query1_sql_parquet"}
     assert all(r.job_time > 0 for r in rows)
+
+
+def test_ingest_command(spark, tmp_path):
+    from gridstats.plans.ingest import ingested_readings
+    from gridstats.schema import LANDED_HEADER
+
+    # A made-up landed file.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text(LANDED_HEADER + "\n2021-01-01 00:00:00,Valtoria,Z,VT-1,1.5,2,3,4,src,false,\nbroken\n", encoding="utf-8")
+    assert main(["ingest", "--landing", str(landing), "--state", str(tmp_path / "state")]) == 0
+    rows = ingested_readings(spark, str(tmp_path / "state")).collect()
+    assert [(r.zone_id, r.co2_intensity_direct, r.line_no) for r in rows] == [("VT-1", 1.5, 2)]
