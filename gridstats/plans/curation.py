@@ -297,3 +297,18 @@ def union_all(readings: DataFrame, lines: DataFrame) -> DataFrame:
 def run_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(readings_table(spark, tables_dir), read_table(spark, tables_dir, "landed_lines"))
 
+
+
+def zone_hour_of_day_profile(readings: DataFrame) -> DataFrame:
+    """Average daily profile per grid zone over current readings: count and means per UTC hour of the day.
+
+    Using current readings counts every zone-hour once, whatever was re-sent
+    or landed twice, so zones of one country can be compared hour by hour.
+    """
+    current = latest_readings(readings).withColumn("hour_of_day", F.hour("ts"))
+    stats = summarize(current, ["zone_id", "hour_of_day"], stats=("avg",), count_as="readings")
+    return stats.select("zone_id", "hour_of_day", "readings", "co2_intensity_avg", "cfe_pct_avg").orderBy("zone_id", "hour_of_day")
+
+
+def run_zone_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_hour_of_day_profile(readings_table(spark, tables_dir))
