@@ -158,15 +158,9 @@ def run_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- coverage and lateness
 
 
-def coverage_report(readings: DataFrame) -> DataFrame:
-    """Expected, present, missing and repeated hours per zone and month.
-
-    Two aggregations: rows per (zone, time), then per (zone, month); both
-    combine map-side, so the work per zone is bounded by its distinct hours.
-    """
-    times = readings.select("zone_id", parse_reading_time("datetime_utc").alias("ts")).where(F.col("ts").isNotNull())
-    per_time = times.groupBy("zone_id", "ts").agg(F.count(F.lit(1)).alias("n"))
-    per_month = per_time.groupBy("zone_id", year_month_label("ts").alias("year_month")).agg(
+def coverage_from_hour_counts(per_hour: DataFrame) -> DataFrame:
+    """Coverage per zone and month from row counts per (zone_id, ts) (column ``n``)."""
+    per_month = per_hour.groupBy("zone_id", year_month_label("ts").alias("year_month")).agg(
         F.first(hours_in_month("ts")).alias("expected_hours"),
         F.count(F.lit(1)).alias("present_hours"),
         F.count(F.when(F.col("n") > 1, 1)).alias("repeated_hours"),
@@ -178,7 +172,18 @@ def coverage_report(readings: DataFrame) -> DataFrame:
         "present_hours",
         (F.col("expected_hours") - F.col("present_hours")).alias("missing_hours"),
         "repeated_hours",
-    ).orderBy("zone_id", "year_month")
+    )
+
+
+def coverage_report(readings: DataFrame) -> DataFrame:
+    """Expected, present, missing and repeated hours per zone and month.
+
+    Two aggregations: rows per (zone, time), then per (zone, month); both
+    combine map-side, so the work per zone is bounded by its distinct hours.
+    """
+    times = readings.select("zone_id", parse_reading_time("datetime_utc").alias("ts")).where(F.col("ts").isNotNull())
+    per_time = times.groupBy("zone_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    return coverage_from_hour_counts(per_time).orderBy("zone_id", "year_month")
 
 
 def run_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from gridstats.functions.measures import mean_from, to_units
 from gridstats.functions.timeparse import parse_reading_time, year_month_label, year_of
 from gridstats.operators.latest import upsert
 from gridstats.plans.benchmarks import RUN_KEY, run_time_stats
-from gridstats.plans.curation import current_candidates, read_current, upsert_current
+from gridstats.plans.curation import coverage_from_hour_counts, current_candidates, read_current, upsert_current
 from gridstats.plans.ingest import merge_quarantine
 from gridstats.plans.reports import DEFAULT_COUNTRY, TREND_COLUMNS, YEARLY_COLUMNS
 from gridstats.schema import JOB_RUNS, LANDED_LINES, READINGS
@@ -262,3 +262,47 @@ def run_stream_windowed_hourly_mean(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(f"{out}/result")
 
 
+
+
+def stream_coverage_report(
+    spark: SparkSession,
+    source: str,
+    counts_path: str,
+    result_path: str,
+    checkpoint: str,
+    glob: str | None = None,
+    max_files: int | None = None,
+) -> None:
+    """Keep the hourly coverage per zone and month up to date while readings stream in.
+
+    Each micro-batch writes its row counts per (zone, hour) to its own epoch
+    partition of ``counts_path`` (a replayed batch overwrites the same
+    partition, so nothing is counted twice, while identical copies within the
+    data still count as repeats), then recomputes the coverage of the
+    zone-months it touched from all epochs and replaces their partitions of
+    ``result_path``.
+    """
+    readings = stream_files(spark, source, READINGS, glob, max_files)
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        hours = batch.select("zone_id", parse_reading_time("datetime_utc").alias("ts")).where(F.col("ts").isNotNull())
+        counts = hours.groupBy("zone_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("year_month", year_month_label("ts")).withColumn("epoch", F.lit(epoch_id))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month", "epoch").parquet(counts_path)
+        # Whole months are recomputed (all their zones), as the result is
+        # replaced one month partition at a time.
+        touched = counts.select("year_month").distinct()
+        stored = session.read.parquet(counts_path).join(touched, ["year_month"], "left_semi")
+        per_hour = stored.groupBy("zone_id", "ts").agg(F.sum("n").alias("n"))
+        report = coverage_from_hour_counts(per_hour)
+        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(result_path)
+
+    _run(readings.writeStream.foreachBatch(merge), checkpoint)
+
+
+def run_stream_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "stream_coverage_report")
+    stream_coverage_report(spark, tables_dir, f"{out}/counts", f"{out}/result", f"{out}/checkpoint", glob="grid_readings.parquet")
+    cols = ["zone_id", "year_month", "expected_hours", "present_hours", "missing_hours", "repeated_hours"]
+    return spark.read.parquet(f"{out}/result").select(*cols)

@@ -102,3 +102,15 @@ def test_windowed_means_emit_closed_windows_only(spark, tmp_path):
     mismatched = joined.where(out.readings != batch.readings)
     # Readings later than the lateness limit may be dropped from a window, never added.
     assert mismatched.where(out.readings > batch.readings).count() == 0
+
+
+def test_coverage_stream_resumes_and_counts_copies(spark, tmp_path):
+    folder = data_dir("odd")
+    src = tmp_path / "in"
+    paths = split_files(f"{folder}/grid_readings.parquet", src, "ingested_at", parts=3)
+    for upto in (1, 3):
+        feed(paths, upto)
+        jobs.stream_coverage_report(spark, str(src), str(tmp_path / "counts"), str(tmp_path / "res"), str(tmp_path / "ck"), max_files=1)
+    cols = ["zone_id", "year_month", "expected_hours", "present_hours", "missing_hours", "repeated_hours"]
+    got = spark.read.parquet(str(tmp_path / "res")).select(*cols).collect()
+    assert not diff_rows(got, curation.coverage_report(read_table(spark, folder, "grid_readings")).collect())
