@@ -12,7 +12,9 @@ partly filled, a share that a block's size keeps small.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
+from sys import byteorder
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.tables import written
-from gridstats.llm.tokens import Ranks, SpacedWords, encoding
+from gridstats.llm.tokens import Ranks, encoding
 
 
 def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int], weights: tuple[float, float, float] = (1, 1, 1), rule: str = "norm") -> np.ndarray:
@@ -89,20 +91,22 @@ def token_pieces(documents: DataFrame, ranks: Ranks, longest: int = 2048, end: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = SpacedWords(encoding(ranks))
-        last = end.to_bytes(4, "little")
+        encoder = encoding(ranks)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = memoryview(words.encode(text.as_py() or "") + last)
-                count = len(ids) // 4
+                ids = array("I", encoder.encode_ordinary(text.as_py() or ""))
+                ids.append(end)
+                if byteorder == "big":
+                    ids.byteswap()
+                raw, count = memoryview(ids).cast("B"), len(ids)
                 edges = [0, *range(count % longest or longest, count + 1, longest)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append(row)
                     pieces.append(piece)
                     starts.append(a)
                     lengths.append(b - a)
-                    sums.append(zlib.crc32(ids[4 * a : 4 * b]))
+                    sums.append(zlib.crc32(raw[4 * a : 4 * b]))
             ids = batch.column(0).take(pa.array(rows, pa.int64()))
             numbers = [pa.array(pieces, pa.int32()), *(pa.array(c, pa.int64()) for c in (starts, lengths, sums))]
             yield pa.RecordBatch.from_arrays([ids, *numbers], ["doc_id", "piece", "start", "length", "ids_crc32"])

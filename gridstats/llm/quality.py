@@ -51,7 +51,7 @@ CODES = _byte_codes()
 class QualityModel:
     filters: np.ndarray  # (WIDTH * 12, FILTERS)
     bias: np.ndarray
-    weights: np.ndarray  # mean and maximum of each filter
+    weights: np.ndarray  # mean and maximum of each filter, then how far the text fills a first chunk
     offset: float
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -92,10 +92,13 @@ def _pooled(model: QualityModel, data: np.ndarray, offsets: np.ndarray, keep: bo
     chunk = np.maximum(top[left], top[right])
     counts = np.maximum(np.diff(before) - 1, 1)
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    features = np.zeros((texts, 2 * FILTERS), np.float32)
+    features = np.zeros((texts, 2 * FILTERS + 2), np.float32)
     if texts:
         features[:, :FILTERS] = np.add.reduceat(chunk, starts) / counts[:, None]
-        features[:, FILTERS:] = np.maximum.reduceat(chunk, starts)
+        features[:, FILTERS : 2 * FILTERS] = np.maximum.reduceat(chunk, starts)
+    # Few places give low maxima; the model can tell a short text from a monotonous one by its size.
+    filled = np.minimum(np.diff(offsets), 2 * HALF)
+    features[:, -2], features[:, -1] = filled / (2 * HALF), np.log1p(filled) / np.log1p(2 * HALF)
     return {"features": features, "padded": padded, "where": where, "top": top, "chunk": chunk, "left": left, "right": right, "counts": counts}
 
 
@@ -105,8 +108,8 @@ def _gradients(model: QualityModel, data: np.ndarray, offsets: np.ndarray, label
     error = (1 / (1 + np.exp(-(p["features"] @ model.weights + model.offset))) - labels) / len(labels)
     text = np.repeat(np.arange(len(labels)), p["counts"])
     back = error[:, None] * model.weights
-    strongest = p["chunk"] == p["features"][text, FILTERS:]
-    by_chunk = back[text, :FILTERS] / p["counts"][text][:, None] + back[text, FILTERS:] * strongest
+    strongest = p["chunk"] == p["features"][text, FILTERS : 2 * FILTERS]
+    by_chunk = back[text, :FILTERS] / p["counts"][text][:, None] + back[text, FILTERS : 2 * FILTERS] * strongest
     by_half = np.zeros_like(p["top"])
     from_left = p["top"][p["left"]] >= p["top"][p["right"]]
     np.add.at(by_half, p["left"], by_chunk * from_left)
@@ -125,7 +128,7 @@ def fit_quality(texts: list[str], labels: np.ndarray, prior: float, epochs: int
     both labels every score is the prior.
     """
     rng = np.random.default_rng(seed)
-    model = QualityModel(rng.normal(0, 0.15, (WIDTH * 12, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS, np.float32), 0.0)
+    model = QualityModel(rng.normal(0, 0.15, (WIDTH * 12, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS + 2, np.float32), 0.0)
     prior = min(max(prior, 1e-3), 1 - 1e-3)
     shift = float(np.log(prior / (1 - prior)))
     if len(set(labels)) < 2:

@@ -1,4 +1,4 @@
-"""UTF-8 bytes of Arrow text columns as numpy arrays, without a Python string per row."""
+"""UTF-8 bytes of Arrow text columns as numpy arrays, and hashes of any ranges of them, without a Python string per row."""
 
 from __future__ import annotations
 
@@ -27,3 +27,33 @@ def row_groups(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
         yield first, last
         first = last
+
+
+# A drawn odd number for every byte value.
+BYTE_NUMBERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(BASE, -1, 2**64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers (a finalizer of a common hash function)."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(33))
+
+
+def range_hashes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``numbers``, equal for equal ranges wherever they stand.
+
+    Running sums of the numbers times powers of an odd base give any range as
+    a difference; multiplying by the inverse power takes its place out.
+    """
+    sums = np.zeros(len(numbers) + 1, np.uint64)
+    np.cumsum(numbers * _powers(BASE, len(numbers)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(numbers) + 1)[starts] + (ends - starts).astype(np.uint64))

@@ -11,8 +11,6 @@ between the nearest boundaries that still hold, and updates the sums above.
 from __future__ import annotations
 
 import json
-import re
-import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,42 +50,6 @@ def encoding(ranks: Ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-class SpacedWords:
-    """Token ids of whole texts, remembering those of words already seen.
-
-    A space that touches a character other than white space on either side
-    always begins a new pre-token, so the text between two such spaces can be
-    encoded on its own.  At most ``limit`` words are remembered.
-    """
-
-    between = re.compile(r"\s \s")
-
-    def __init__(self, encoder: tiktoken.Encoding, limit: int = 400_000):
-        self.encoder, self.limit = encoder, limit
-        self.known: dict[str, bytes] = {}  # ids of a space and the word
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.encoder.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian 32-bit numbers."""
-        if self.between.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    word = words[i]
-                    found[i] = ids = self._ids(" " + word)
-                    if len(word) <= 64:
-                        self.known[word] = ids
-            if len(self.known) > self.limit:
-                self.known.clear()
-        return self._ids(first) + b"".join(found)
-
-
 class TokenTree:
     """Token count of one text, kept up to date under edits.
 
