@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.llm import jaccard, language, mixing, packing, quality, sharding
+from gridstats.llm import jaccard, language, mixing, neighbours, packing, quality, sharding, suffixes, topk
 from gridstats.llm.tables import read
 from gridstats.llm.tokens import Ranks, load_ranks
 
@@ -20,6 +20,21 @@ def vocabulary() -> Ranks:
     return load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest neighbours found for every hundredth vector."""
+    return neighbours.nearest_vectors(read(spark, tables_dir, "embeddings"), k=10, every=100)
+
+
+def run_highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 highest inner products, in whole numbers, for every fiftieth vector."""
+    return topk.highest_products(read(spark, tables_dir, "embeddings"), k=5, every=50)
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document shares with documents of smaller id, in strings of 50 bytes."""
+    return suffixes.repeated_passages(read(spark, tables_dir, "documents"), length=50)
+
+
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents sharing 90 % of their three-word shingles."""
     return jaccard.similar_documents(read(spark, tables_dir, "documents"), words=3, percent=90)

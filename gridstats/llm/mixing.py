@@ -66,7 +66,7 @@ def mix_sources(
     period: int = 10_000,
     seed: int = 17,
 ) -> DataFrame:
-    """``rows`` in the order of the mix: their columns, ``mix_position`` (gapless from 0) and ``mix_epoch``.
+    """``rows`` as the mix shows them: their columns, ``mix_position`` (gapless from 0), ``mix_epoch`` and ``mix_length``.
 
     ``weights`` maps each source to its target weight, or is a function of the
     row counts that returns such a mapping.  Every row appears at least once;
@@ -105,4 +105,15 @@ def mix_sources(
     shown = shown.withColumn("__block", F.expr(f"__at div {block_rows}")).withColumn("__turn", F.expr("__block % __parts"))
     slot = F.expr(f"(__block div __parts) * {period} + __slot")
     position = slot * block_rows + F.expr(f"__at % {block_rows}")
-    return shown.join(F.broadcast(turns), ["__source", "__turn"]).select(*rows.columns, position.alias("mix_position"), "mix_epoch")
+    return shown.join(F.broadcast(turns), ["__source", "__turn"]).select(*rows.columns, position.alias("mix_position"), "mix_epoch", F.lit(length * block_rows).cast("bigint").alias("mix_length"))
+
+
+def in_mixed_order(rows: DataFrame, identity: list[str], source: str = "source", **settings) -> DataFrame:
+    """``rows`` (their columns only) sorted by their place in the mix, rows of later epochs included.
+
+    Partitions follow one another in the mix, so files written from them do too.
+    """
+    mixed = mix_sources(rows, identity, source, **settings)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.expr(f"mix_position * {partitions} div mix_length").cast("int")
+    return mixed.repartitionById(partitions, turn).sortWithinPartitions("mix_position").select(*rows.columns)
