@@ -137,7 +137,8 @@ def owned_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     inside = np.arange(n) + length <= offsets[row + 1]
     first = np.flatnonzero(inside & ((np.diff(owner, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)))
     end = np.flatnonzero(inside & np.append((np.diff(owner) != 0) | (np.diff(row) != 0) | ~inside[1:], True)) + length
-    return row[first], first, end - first, short[owner[first]], range_hashes(numbers, first, end)
+    # Forty bits name an owner well enough: two that fall together are told apart in a suffix array.
+    return row[first], first, end - first, short[owner[first]] >> np.uint64(24), range_hashes(numbers, first, end)
 
 
 def _united(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,7 +189,7 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 batch.column("text_key").take(pa.array(rows)),
                 pa.array(np.concatenate([start[~known], k_start])),
                 pa.array(np.concatenate([size[~known], k_end - k_start])),
-                pa.array(np.concatenate([owner[~known], spread]).view(np.int64)),
+                pa.array(np.concatenate([owner[~known], spread >> np.uint64(24)]).view(np.int64)),
                 pa.array(np.concatenate([span[~known].view(np.int64), np.zeros(len(k_row), np.int64)]), mask=np.arange(len(rows)) >= int((~known).sum())),
             ],
             ["id", "text_key", "start", "size", "owner", "span"],
@@ -287,7 +288,7 @@ def without_repeats(documents: DataFrame, length: int = 50, keep_text: bool = Tr
     neither lose nor cause anything.
     """
     own = documents.drop("n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "id", "text_key", "ranges")
-    marked = own.withColumn("id", F.col("doc_id").cast("bigint")).withColumn("text_key", F.xxhash64("text"))
+    marked = own.withColumn("id", F.col("doc_id").cast("bigint")).withColumn("text_key", F.hash("text").cast("bigint"))
     found = _removed_ranges(marked.select("id", "text_key", "text"), length)
     ranges = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema), "n_bytes bigint, n_removed bigint, n_spans bigint", "kept_text string" if keep_text else "kept_sha256 string"]
