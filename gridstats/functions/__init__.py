@@ -12,29 +12,25 @@ from gridstats.functions.timeparse import (
 )
 from gridstats.functions.measures import (
     exact_mean,
-    mean_from,
+    mean_from_parts,
+    mean_parts,
+    mean_sql,
     rounded_mean,
-    rounded_mean_from,
-    to_units,
-    units_mean_sql,
-    units_rounded_mean_sql,
-    units_sql,
+    rounded_mean_sql,
 )
 
 __all__ = [
     "READING_TIME_PATTERN",
     "exact_mean",
-    "mean_from",
+    "mean_from_parts",
+    "mean_parts",
+    "mean_sql",
     "hour_of_day",
     "hours_in_month",
     "month_start",
     "parse_reading_time",
     "rounded_mean",
-    "rounded_mean_from",
-    "to_units",
-    "units_mean_sql",
-    "units_rounded_mean_sql",
-    "units_sql",
+    "rounded_mean_sql",
     "year_month_label",
     "year_of",
     "year_start",

@@ -35,9 +35,13 @@ def strip_one_cr(line: Column | str) -> Column:
 
 
 def field_count(line: Column | str) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted; 0 for an empty line."""
+    """Number of comma-separated fields; 0 for an empty line.
+
+    Commas inside a quoted field do not count.  Only a quote that begins a
+    field opens one; a quote elsewhere is text.
+    """
     c = _col(line)
-    unquoted = F.regexp_replace(c, '"[^"]*"', "")
+    unquoted = F.regexp_replace(c, '(^|,)"(?:[^"]++|"")*+"', "$1")
     commas = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
     return F.when(F.length(c) == 0, F.lit(0)).otherwise(commas + 1)
 
@@ -53,8 +57,8 @@ def empty_to_null(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Text to DOUBLE; null for empty or unparsable text."""
-    return text.try_cast("double")
+    """Text to DOUBLE; null for anything but a plain decimal number."""
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def parse_flag(text: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.functions.measures import exact_mean, mean_from, rounded_mean, to_units
+from gridstats.functions.measures import exact_mean, mean_from_parts, mean_parts, rounded_mean
 
 # Output prefix -> reading column, for the two measures of the reports.
 REPORT_MEASURES = {"co2_intensity": "co2_intensity_direct", "cfe_pct": "cfe_pct"}
@@ -64,12 +64,8 @@ def summarize(
 
 
 def partial_sums(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str] = REPORT_MEASURES) -> DataFrame:
-    """Per group: ``<prefix>_units`` (exact sum in hundredths) and ``<prefix>_n`` (non-null count)."""
-    aggs = []
-    for prefix, source in measures.items():
-        u = to_units(source)
-        aggs += [F.sum(u).alias(f"{prefix}_units"), F.count(u).alias(f"{prefix}_n")]
-    return df.groupBy(*keys).agg(*aggs)
+    """Per group the parts of each mean: ``<prefix>_units`` (exact sum in hundredths), ``<prefix>_rest`` and ``<prefix>_n``."""
+    return df.groupBy(*keys).agg(*[part for prefix, source in measures.items() for part in mean_parts(source, prefix)])
 
 
 def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Mapping[str, str] = REPORT_MEASURES) -> DataFrame:
@@ -78,16 +74,15 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Mapping[s
     Sums and counts add up exactly, so the merged mean equals the mean over
     all underlying rows - not the mean of the partial means.
     """
-    aggs = []
-    for prefix in measures:
-        aggs += [F.sum(f"{prefix}_units").alias(f"{prefix}_units"), F.sum(f"{prefix}_n").alias(f"{prefix}_n")]
+    parts = [f"{prefix}_{part}" for prefix in measures for part in ("units", "rest", "n")]
+    aggs = [F.sum(part).alias(part) for part in parts]
     merged = partials.groupBy(*keys).agg(*aggs)
     cols = list(keys)
     for prefix in measures:
         cols += [
-            (F.col(f"{prefix}_units").cast("double") / 100.0).alias(f"{prefix}_sum"),
+            (F.col(f"{prefix}_units").cast("double") / 100.0 + F.col(f"{prefix}_rest")).alias(f"{prefix}_sum"),
             F.coalesce(F.col(f"{prefix}_n"), F.lit(0)).cast("bigint").alias(f"{prefix}_n"),
-            mean_from(f"{prefix}_units", f"{prefix}_n").alias(f"{prefix}_avg"),
+            mean_from_parts(prefix).alias(f"{prefix}_avg"),
         ]
     return merged.select(*cols)
 
