@@ -15,36 +15,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _hour():
-    return F.expr("INTERVAL 1 HOUR")
+HOUR = "INTERVAL 1 HOUR"
+
+
+def _full_hour(ts: str) -> str:
+    """SQL: the wall-clock time cut to its hour, in no time zone."""
+    return f"({ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts})))"
 
 
 def missing_hour_runs(df: DataFrame, key: str = "zone_id", ts: str = "ts") -> DataFrame:
     """One row per maximal run of missing full hours within each key's covered period.
 
     Output: ``key``, ``gap_start``, ``gap_end`` (first and last missing hour)
-    and ``missing_hours``.  Null times are ignored.
+    and ``missing_hours``.  Null times are ignored.  ``ts`` is a wall-clock
+    time (TIMESTAMP_NTZ); the session's time zone plays no part.
     """
-    HOUR = _hour()
-    times = df.where(F.col(ts).isNotNull()).select(key, ts)
-    hour = F.date_trunc("hour", F.col(ts))
-    bounds = times.groupBy(key).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-    first_full = F.when(F.date_trunc("hour", "first") == F.col("first"), F.col("first")).otherwise(
-        F.date_trunc("hour", "first") + HOUR
-    )
-    anchors = bounds.select(
-        key,
-        F.explode(F.array((first_full - HOUR).alias("a"), (F.date_trunc("hour", "last") + HOUR).alias("b"))).alias(ts),
-    )
-    full_hours = times.where(hour == F.col(ts)).select(key, F.col(ts).cast("timestamp_ntz").alias(ts))
-    points = full_hours.unionByName(anchors.select(key, F.col(ts).cast("timestamp_ntz").alias(ts))).distinct()
-    w = Window.partitionBy(key).orderBy(ts)
-    steps = points.withColumn("__prev", F.lag(ts).over(w))
-    step_hours = F.timestamp_diff("HOUR", F.col("__prev"), F.col(ts))
-    gaps = steps.where(F.col("__prev").isNotNull() & (step_hours > 1))
+    times = df.where(F.col(ts).isNotNull()).select(key, F.col(ts).cast("timestamp_ntz").alias("ts")).distinct()
+    bounds = times.groupBy(key).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    before = f"CASE WHEN {_full_hour('first')} = first THEN first - {HOUR} ELSE {_full_hour('first')} END"
+    anchors = bounds.select(key, F.explode(F.expr(f"array({before}, {_full_hour('last')} + {HOUR})")).alias("ts"))
+    points = times.where(F.expr(f"{_full_hour('ts')} = ts")).unionByName(anchors).distinct()
+    steps = points.withColumn("__prev", F.lag("ts").over(Window.partitionBy(key).orderBy("ts")))
+    missing = F.expr("extract(DAY FROM ts - __prev) * 24L + extract(HOUR FROM ts - __prev) - 1")
+    gaps = steps.where(F.col("__prev").isNotNull()).withColumn("missing_hours", missing.cast("bigint")).where("missing_hours > 0")
     return gaps.select(
-        key,
-        (F.col("__prev") + HOUR).alias("gap_start"),
-        (F.col(ts) - HOUR).alias("gap_end"),
-        (step_hours - 1).cast("bigint").alias("missing_hours"),
+        key, F.expr(f"__prev + {HOUR}").alias("gap_start"), F.expr(f"ts - {HOUR}").alias("gap_end"), "missing_hours"
     )

@@ -72,8 +72,10 @@ def upsert(
         merged = latest_per_key(current.unionByName(updates), keys, order, keep).checkpoint(eager=True)
     else:
         merged = latest_per_key(updates, keys, order, keep)
+    # Rows of a partition are brought together first, so that it gets few files however many tasks there are.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table_path)
