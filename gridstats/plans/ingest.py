@@ -24,7 +24,7 @@ from gridstats.plans.reports import readings_table, yearly_stats
 from gridstats.schema import LANDED_HEADER, READINGS
 from gridstats.session import new_run_folder, shared_folder
 from gridstats.sources.files import CSV_READ_OPTIONS, read_readings, write_table
-from gridstats.sources.landed import N_FIELDS, landed_readings, list_landed_files, parse_lines, read_landed_files
+from gridstats.sources.landed import N_FIELDS, landed_readings, list_landed_files, literal_path, parse_lines, read_landed_files
 from gridstats.sources.tables import read_table
 
 READING_COLUMNS = READINGS.fieldNames()
@@ -221,7 +221,7 @@ def incremental_ingest_folder(
     shared_folder(spark)
     arrivals = list_landed_files(spark, landing_dir).checkpoint(eager=True)
     return _ingest_batches(
-        spark, arrivals, lambda names: read_landed_files(spark, names), state_dir, files_per_batch, max_batches, stop_after_write
+        spark, arrivals, lambda names: read_landed_files(spark, [literal_path(n) for n in names]), state_dir, files_per_batch, max_batches, stop_after_write
     )
 
 
@@ -267,7 +267,7 @@ def ingested_readings(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = new_run_folder(spark, "incremental_ingest")
     lines = lines_table(spark, tables_dir)
-    incremental_ingest(spark, lines, state, files_per_batch=8)
+    incremental_ingest(spark, lines, state, files_per_batch=1000)
     return ingested_readings(spark, state)
 
 

@@ -15,6 +15,8 @@ expressions, ``try_cast``), so parsing is vectorized on the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +140,11 @@ def list_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
     return listing.select(F.col("path").alias("file_path"), _ntz_from_instant("modificationTime").alias("first_landed_at"))
 
 
+def literal_path(path: str) -> str:
+    """The path with the characters that would make it a pattern escaped."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def read_landed_files(spark, path, recursive: bool = True) -> DataFrame:
     """Read landed CSV files (a folder, a glob or a list of paths) as text into the landed-lines shape.
 
@@ -153,7 +160,8 @@ def read_landed_files(spark, path, recursive: bool = True) -> DataFrame:
         spark.read.option("recursiveFileLookup", str(recursive).lower())
         .text(path, wholetext=True)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            # Given with percent signs, as in a link; a plus sign stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
             _ntz_from_instant("_metadata.file_modification_time").alias("landed_at"),
             F.regexp_replace("value", "\n\\z", "").alias("text"),
             F.length("value").alias("size"),

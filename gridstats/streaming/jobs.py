@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridstats.functions.measures import mean_from, to_units
+from gridstats.functions.measures import mean_from_parts, mean_parts
 from gridstats.functions.timeparse import parse_reading_time, year_month_label, year_of
 from gridstats.operators.latest import upsert
 from gridstats.plans.benchmarks import RUN_KEY, run_time_stats
@@ -60,8 +60,7 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> None:
 def _measure_state(keyed: DataFrame, keys: list[str], stats: bool) -> DataFrame:
     aggs = []
     for prefix, source in (("co2_intensity", "co2_intensity_direct"), ("cfe_pct", "cfe_pct")):
-        u = to_units(source)
-        aggs += [F.sum(u).alias(f"{prefix}_units"), F.count(u).alias(f"{prefix}_n")]
+        aggs += mean_parts(source, prefix)
         if stats:
             aggs += [F.min(source).alias(f"{prefix}_min"), F.max(source).alias(f"{prefix}_max")]
     return keyed.groupBy(*keys).agg(*aggs)
@@ -69,7 +68,7 @@ def _measure_state(keyed: DataFrame, keys: list[str], stats: bool) -> DataFrame:
 
 def _finish_means(state: DataFrame) -> DataFrame:
     for prefix in ("co2_intensity", "cfe_pct"):
-        state = state.withColumn(f"{prefix}_avg", mean_from(f"{prefix}_units", f"{prefix}_n"))
+        state = state.withColumn(f"{prefix}_avg", mean_from_parts(prefix))
     return state
 
 
@@ -130,10 +129,8 @@ def windowed_hourly_mean(readings: DataFrame, window: str = "6 hours", slide: st
     timed = timed.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
     state = timed.groupBy(F.window("ts", window, slide).alias("w"), "country").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum(to_units("co2_intensity_direct")).alias("co2_intensity_units"),
-        F.count("co2_intensity_direct").alias("co2_intensity_n"),
-        F.sum(to_units("cfe_pct")).alias("cfe_pct_units"),
-        F.count("cfe_pct").alias("cfe_pct_n"),
+        *mean_parts("co2_intensity_direct", "co2_intensity"),
+        *mean_parts("cfe_pct", "cfe_pct"),
     )
     return _finish_means(state).select(
         "country",
@@ -225,40 +222,50 @@ def stream_run_time_stats(
 # ---------------------------------------------------------------- over a table folder
 
 
+def table_stream(tables_dir: str, name: str) -> str:
+    """Path of a table for a file stream.
+
+    A stream takes a folder or a pattern.  This pattern matches the table's
+    path only, and so serves a table that is one file as well as one that is a
+    folder of files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def run_stream_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_yearly_stats")
-    stream_yearly_stats(spark, tables_dir, f"{out}/result", f"{out}/checkpoint", glob="grid_readings.parquet")
+    stream_yearly_stats(spark, table_stream(tables_dir, "grid_readings"), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result").select(*YEARLY_COLUMNS)
 
 
 def run_stream_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_monthly_trend")
-    stream_monthly_trend(spark, tables_dir, f"{out}/result", f"{out}/checkpoint", glob="grid_readings.parquet")
+    stream_monthly_trend(spark, table_stream(tables_dir, "grid_readings"), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result").select(*TREND_COLUMNS)
 
 
 def run_stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_latest_readings")
-    stream_latest_readings(spark, tables_dir, f"{out}/current", f"{out}/checkpoint", glob="grid_readings.parquet")
+    stream_latest_readings(spark, table_stream(tables_dir, "grid_readings"), f"{out}/current", f"{out}/checkpoint")
     return read_current(spark, f"{out}/current")
 
 
 def run_stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_ingest_lines")
-    stream_ingest_lines(spark, tables_dir, f"{out}/readings", f"{out}/quarantine", f"{out}/checkpoint", glob="landed_lines.parquet")
+    stream_ingest_lines(spark, table_stream(tables_dir, "landed_lines"), f"{out}/readings", f"{out}/quarantine", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/readings").select(*READINGS.fieldNames())
 
 
 def run_stream_run_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_run_time_stats")
-    stream_run_time_stats(spark, tables_dir, f"{out}/runs", f"{out}/result", f"{out}/checkpoint", glob="job_runs.parquet")
+    stream_run_time_stats(spark, table_stream(tables_dir, "job_runs"), f"{out}/runs", f"{out}/result", f"{out}/checkpoint")
     cols = ["measurement", "workers", "runs", "job_time_min", "job_time_max", "job_time_avg", "job_time_median", "job_time_variance"]
     return spark.read.parquet(f"{out}/result").select(*cols)
 
 
 def run_stream_windowed_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_windowed_hourly_mean")
-    stream_windowed_hourly_mean(spark, tables_dir, f"{out}/result", f"{out}/checkpoint", glob="grid_readings.parquet")
+    stream_windowed_hourly_mean(spark, table_stream(tables_dir, "grid_readings"), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result")
 
 
@@ -303,6 +310,6 @@ def stream_coverage_report(
 
 def run_stream_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "stream_coverage_report")
-    stream_coverage_report(spark, tables_dir, f"{out}/counts", f"{out}/result", f"{out}/checkpoint", glob="grid_readings.parquet")
+    stream_coverage_report(spark, table_stream(tables_dir, "grid_readings"), f"{out}/counts", f"{out}/result", f"{out}/checkpoint")
     cols = ["zone_id", "year_month", "expected_hours", "present_hours", "missing_hours", "repeated_hours"]
     return spark.read.parquet(f"{out}/result").select(*cols)

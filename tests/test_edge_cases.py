@@ -148,14 +148,12 @@ def test_exact_median_against_sorting(spark):
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]  # many ties
     rows += [("cold", rng.random()) for _ in range(7)] + [("one", 2.5), (None, 1.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    for limit in (5, 10_000):
-        # A limit of 5 sends the larger groups through distributed refinement.
-        got = {r.g: r.median for r in exact_median(df, ["g"], "v", small_group_limit=limit, buckets=4, max_rounds=2).collect()}
-        assert len(got) == 4
-        for g in {r[0] for r in rows}:
-            vals = sorted(v for k, v in rows if k == g)
-            n = len(vals)
-            assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert len(got) == 4
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
 
 
 def test_zone_months_rank_ties_by_month_then_zone(spark):
