@@ -75,22 +75,24 @@ def _clusters(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
 
 def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, seed: int = 3) -> LanguageModel:
     """Learn centroids from labelled texts; texts without letters are passed over."""
-    counts = trigram_counts(*text_bytes(pa.array(texts, pa.string())))
-    named = np.array(languages, dtype=object)
-    counts, named = counts[counts.any(axis=1)], named[counts.any(axis=1)]
-    if not len(named):
+    x = trigram_counts(*text_bytes(pa.array(texts, pa.string())))
+    grams, named = x.sum(axis=1), np.array(languages, dtype=object)
+    if not grams.any():
         return LanguageModel([], np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), 0.0)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    x = _scaled(np.log1p(counts) * idf)
+    idf = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    # The matrix is the largest thing the driver holds, so it is weighted and scaled in place.
+    np.log1p(x, out=x)
+    x *= idf
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     rng, names, centres = np.random.default_rng(seed), [], []
-    for language in sorted(set(named)):
-        own = _clusters(x[named == language], clusters, rng)
+    for language in sorted(set(named[grams > 0])):
+        own = _clusters(x[(named == language) & (grams > 0)], clusters, rng)
         names += [language] * len(own)
         centres.append(own)
-    model = LanguageModel(names, idf, np.concatenate(centres).astype(np.float32), 0.0)
+    centroids = np.concatenate(centres).astype(np.float32)
     # Half of what the farthest text learned from has: foreign text shares next to no trigrams.
-    long = counts.sum(axis=1) >= JUDGED
-    return LanguageModel(names, idf, model.centroids, float(model.nearest(counts[long])[1].min(initial=1)) / 2 if long.any() else 0.0)
+    nearest = (x @ centroids.T).max(axis=1)[grams >= JUDGED]
+    return LanguageModel(names, idf, centroids, float(nearest.min()) / 2 if len(nearest) else 0.0)
 
 
 def learn_languages(documents: DataFrame, per_language: int = 2000, max_bytes: int = 20_000) -> LanguageModel:
