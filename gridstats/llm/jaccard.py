@@ -6,8 +6,9 @@ reaches a threshold.  Comparing all pairs is out of the question, so:
 1. *Candidates.*  Sets of similar size fall into a band.  Within a band the
    n-grams are dealt into p parts by hash, p being larger than the number of
    n-grams in which two linked sets of that band can differ.  Linked sets then
-   agree in at least one whole part, whose hash is a key that both have; a few
-   parts to spare let keys of empty parts be left out.  Sets
+   agree in whole parts.  The hashes of a set's fullest parts, one more than
+   can differ, are its keys: the fullest part in which two sets agree is among
+   them for both.  Sets
    just below a band take part in it too, so pairs across a border meet.  No
    link is missed, and a passage that many texts share makes no candidates by
    itself.
@@ -101,7 +102,7 @@ def band_keys(grams: np.ndarray, places: np.ndarray, percent: int) -> tuple[np.n
         scheme = band + up
         largest = np.append(edge[1:], edge[-1] * 2)[np.clip(scheme, 0, len(edge) - 1)] - 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        parts = np.where(sizes > 0, np.where(differ > 0, differ + 3 + differ // 16, 1), 0)
+        parts = np.where(sizes > 0, np.where(differ > 0, differ + 2 + differ // 2, 1), 0)
         base = np.concatenate([[0], np.cumsum(parts)])
         part = base[row] + ((grams >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         # n-grams are in order of their hash, so a part is a run of them; its key sums up what it holds.
@@ -112,10 +113,9 @@ def band_keys(grams: np.ndarray, places: np.ndarray, percent: int) -> tuple[np.n
         owner = np.repeat(np.arange(len(sizes)), parts)
         number = (np.arange(base[-1]) - base[owner]).astype(np.uint64)
         key = mixed(total + mixed(number * np.uint64(4096) + scheme[owner].astype(np.uint64)))
-        # More parts hold something than two linked sets can differ in: one of those is alike in both.
-        held = np.bincount(part[runs], minlength=base[-1]) > 0 if len(part) else np.zeros(0, bool)
-        enough = np.bincount(owner[held], minlength=len(sizes)) > differ
-        use = held | ~enough[owner]
+        held = np.bincount(part, minlength=base[-1])
+        fullest = np.lexsort((number, -held, owner))
+        use = fullest[np.arange(base[-1]) - base[owner] <= differ[owner]]
         keys.append(key[use])
         owners.append(owner[use])
     return np.concatenate(keys), np.concatenate(owners)
@@ -256,9 +256,8 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     compared = written(compared, "compared")
     loose = compared.where("not linked").select("id", "group").distinct()
     # Whole groups that hang together by their first text need no more.
-    rest = written(sets.join(loose.select("group").distinct(), "group", "left_semi"), "loose")
-    everything = _tiles(rest, percent, "all")
-    open_ = _tiles(rest.join(loose, ["id", "group"], "left_semi"), percent, "loose")
+    everything = _tiles(sets.join(loose.select("group").distinct(), "group", "left_semi"), percent, "all")
+    open_ = _tiles(sets.join(loose, ["id", "group"], "left_semi"), percent, "loose")
     open_ = open_.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     found = open_.join(everything, ["group", "band"]).select("loose", "all").mapInArrow(lambda b: _in_tiles(b, percent), "a bigint, b bigint")
     links = found.unionByName(compared.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
