@@ -75,24 +75,27 @@ def _clusters(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
 
 def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, seed: int = 3) -> LanguageModel:
     """Learn centroids from labelled texts; texts without letters are passed over."""
-    x = trigram_counts(*text_bytes(pa.array(texts, pa.string())))
-    grams, named = x.sum(axis=1), np.array(languages, dtype=object)
-    if not grams.any():
-        return LanguageModel([], np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), 0.0)
-    idf = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
-    # The matrix is the largest thing the driver holds, so it is weighted and scaled in place.
-    np.log1p(x, out=x)
-    x *= idf
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    rng, names, centres = np.random.default_rng(seed), [], []
-    for language in sorted(set(named[grams > 0])):
-        own = _clusters(x[(named == language) & (grams > 0)], clusters, rng)
+    counts = lambda some: trigram_counts(*text_bytes(pa.array(some, pa.string())))
+    found, grams = np.zeros(SIZE, np.int64), np.zeros(len(texts))
+    for lo in range(0, len(texts), 500):
+        part = counts(texts[lo : lo + 500])
+        found += np.count_nonzero(part, axis=0)
+        grams[lo : lo + 500] = part.sum(axis=1)
+    idf = np.log((1 + len(texts)) / (1 + found)).astype(np.float32) + 1
+    rng, names, centres, farthest = np.random.default_rng(seed), [], [np.zeros((0, SIZE), np.float32)], []
+    # One language at a time: its matrix is the largest thing the driver holds.
+    for language in sorted({name for name, n in zip(languages, grams) if n}):
+        rows = [i for i, name in enumerate(languages) if name == language and grams[i]]
+        x = counts([texts[i] for i in rows])
+        np.log1p(x, out=x)
+        x *= idf
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+        own = _clusters(x, clusters, rng)
         names += [language] * len(own)
         centres.append(own)
-    centroids = np.concatenate(centres).astype(np.float32)
+        farthest += (x @ own.T).max(axis=1)[grams[rows] >= JUDGED].tolist()
     # Half of what the farthest text learned from has: foreign text shares next to no trigrams.
-    nearest = (x @ centroids.T).max(axis=1)[grams >= JUDGED]
-    return LanguageModel(names, idf, centroids, float(nearest.min()) / 2 if len(nearest) else 0.0)
+    return LanguageModel(names, idf, np.concatenate(centres).astype(np.float32), min(farthest, default=0.0) / 2)
 
 
 def learn_languages(documents: DataFrame, per_language: int = 2000, max_bytes: int = 20_000) -> LanguageModel:
