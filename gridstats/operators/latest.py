@@ -9,23 +9,26 @@ whole key range is needed.
 
 :func:`upsert` merges new rows into a table stored on shared storage so that
 each key keeps its greatest row.  Only the table partitions touched by the
-new rows are read, merged and rewritten (dynamic partition overwrite); the
-merged rows are checkpointed first so that the rewrite never reads the files
-it replaces.  Because "greatest row wins" is idempotent, re-running a merge
-with the same rows - for example after a failure halfway through -
-leaves the table unchanged.
+new rows are read, merged and rewritten (dynamic partition overwrite).  The
+merged rows are written beside the table first, in ``<table>.merges``.  A run
+that stops while it replaces partitions may leave some of them missing; the
+next merge finds the complete merged rows there and replaces the partitions
+again before it does anything else, so no row is lost.  Because "greatest row
+wins" is idempotent, re-running a merge with the same rows leaves the table
+unchanged.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.session import shared_folder
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str = "last") -> DataFrame:
     """One row per ``keys``: the greatest (``keep='last'``) or least (``'first'``) by ``order``.
@@ -48,6 +51,45 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of ``path`` and the path as that file system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, place = _located(spark, path)
+    return files.exists(place)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    files, place = _located(spark, path)
+    files.create(place, True).close()
+
+
+def _replace_partitions(rows: DataFrame, table_path: str, partition_cols: Sequence[str]) -> None:
+    """Put ``rows`` in place of the table partitions they belong to."""
+    # Rows of a partition are brought together first, so that it gets few files however many tasks there are.
+    (
+        rows.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(table_path)
+    )
+
+
+def _finish_stopped_merges(spark: SparkSession, table_path: str, merges: str, partition_cols: Sequence[str]) -> None:
+    """Replace partitions again where an earlier run stopped after it had written all merged rows."""
+    if not _exists(spark, merges):
+        return
+    files, place = _located(spark, merges)
+    for merge in sorted(status.getPath().toString() for status in files.listStatus(place)):
+        if _exists(spark, f"{merge}/_complete") and not _exists(spark, f"{merge}/_applied"):
+            _replace_partitions(spark.read.parquet(f"{merge}/rows"), table_path, partition_cols)
+            _mark(spark, f"{merge}/_applied")
+
+
 def upsert(
     spark: SparkSession,
     table_path: str,
@@ -63,20 +105,18 @@ def upsert(
     the key (so one key never spans two partitions).  The table is created on
     first use.
     """
-    shared_folder(spark)  # makes sure a reliable checkpoint folder is set
-    if _table_exists(spark, table_path):
-        # The partitions the new rows fall in; the semi-join lets Spark prune
-        # the scan of the table to them (dynamic partition pruning).
-        touched = updates.select(*partition_cols).distinct()
-        current = spark.read.parquet(table_path).select(*updates.columns).join(touched, [*partition_cols], "left_semi")
-        merged = latest_per_key(current.unionByName(updates), keys, order, keep).checkpoint(eager=True)
-    else:
-        merged = latest_per_key(updates, keys, order, keep)
-    # Rows of a partition are brought together first, so that it gets few files however many tasks there are.
-    (
-        merged.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table_path)
-    )
+    merges = f"{table_path.rstrip('/')}.merges"
+    _finish_stopped_merges(spark, table_path, merges, partition_cols)
+    if not _table_exists(spark, table_path):
+        _replace_partitions(latest_per_key(updates, keys, order, keep), table_path, partition_cols)
+        return
+    # The partitions the new rows fall in; the semi-join lets Spark prune
+    # the scan of the table to them (dynamic partition pruning).
+    touched = updates.select(*partition_cols).distinct()
+    current = spark.read.parquet(table_path).select(*updates.columns).join(touched, [*partition_cols], "left_semi")
+    merge = f"{merges}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    latest_per_key(current.unionByName(updates), keys, order, keep).write.parquet(f"{merge}/rows")
+    _mark(spark, f"{merge}/_complete")
+    _replace_partitions(spark.read.schema(updates.schema).parquet(f"{merge}/rows"), table_path, partition_cols)
+    files, place = _located(spark, merge)
+    files.delete(place, True)
