@@ -2,9 +2,9 @@
 
 ``python -m gridstats <query> <api> <format> --input PATH --output DIR [--points PATH]``
 runs one report job (see :mod:`gridstats.plans.jobs`) and prints the
-elapsed seconds.  ``--runs N --timed`` repeats the timed job N times and
-appends one line per run to a run log (measurement, run number, started_at,
-job_time).
+elapsed seconds.  ``--timed --runs N`` only times the job, N times;
+``--run-log`` appends the runs to a run log in the form of ``job_runs`` and
+``--points`` publishes them (see :func:`gridstats.plans.benchmarks.benchmark_reports`).
 
 ``python -m gridstats ingest --landing DIR --state DIR`` loads the landed
 files not loaded before (see :func:`gridstats.plans.ingest.incremental_ingest_folder`).
@@ -13,9 +13,9 @@ files not loaded before (see :func:`gridstats.plans.ingest.incremental_ingest_fo
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import sys
 
+from gridstats.plans.benchmarks import benchmark_reports
 from gridstats.plans.jobs import APIS, QUERIES, run_job
 from gridstats.session import build_session
 from gridstats.sources.tables import InputNotFoundError
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("format", choices=("csv", "parquet"))
     parser.add_argument("--input", required=True, help="readings path (CSV or Parquet, as --format)")
     parser.add_argument("--output", help="folder for the result tables")
-    parser.add_argument("--points", help="points table to publish the result to")
+    parser.add_argument("--points", help="points table to publish the result, or the run times, to")
     parser.add_argument("--country", default="Valtoria")
     parser.add_argument("--timed", action="store_true", help="collect only, print the time")
     parser.add_argument("--overwrite", action="store_true", help="replace result files that already exist")
@@ -55,23 +55,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if (args.run_log or args.runs != 1) and not args.timed:
+        parser.error("--runs and --run-log need --timed")
+
     spark = build_session(args.master)
-    logged = []
     try:
-        for run_num in range(1, args.runs + 1):
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            result = run_job(
-                spark, args.query, args.api, args.format, args.input, args.output, args.points, args.country, args.timed,
-                mode="overwrite" if args.overwrite else "errorifexists",
+        if args.timed:
+            log = benchmark_reports(
+                spark, args.input, args.query, args.api, args.format, args.runs, args.run_log, args.points, args.country
             )
-            logged.append((f"perf_query{args.query}_{args.api}_{args.format}", run_num, started, result.seconds))
-            print(f"run {run_num}: {result.seconds:.3f} s")
+            for run in log.orderBy("run_num").collect():
+                print(f"run {run.run_num}: {run.job_time:.3f} s")
+        else:
+            mode = "overwrite" if args.overwrite else "errorifexists"
+            result = run_job(spark, args.query, args.api, args.format, args.input, args.output, args.points, args.country, mode=mode)
+            print(f"{result.seconds:.3f} s")
     except InputNotFoundError as err:
         print(f"error: {err}", file=sys.stderr)
         return 2
-    if args.run_log:
-        log = spark.createDataFrame(logged, "measurement string, run_num bigint, started_at timestamp_ntz, job_time double")
-        log.write.mode("append").parquet(args.run_log)
     return 0
 
 

@@ -80,3 +80,12 @@ def month_start(label: Column | str) -> Column:
 def hours_in_month(ts: Column | str) -> Column:
     """Number of hours in the calendar month of ``ts`` on a UTC clock."""
     return (F.dayofmonth(F.last_day(_col(ts))) * 24).cast("bigint")
+
+
+def hour_number(ts: Column | str) -> Column:
+    """Full hours since 1970 on the wall clock of ``ts``; steps by one from hour to hour in any session time zone."""
+    return F.datediff(_col(ts).cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(_col(ts))
+
+
+def on_full_hour(ts: Column | str) -> Column:
+    return (F.minute(_col(ts)) == 0) & (F.second(_col(ts)) == 0)

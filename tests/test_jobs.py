@@ -6,6 +6,7 @@ import pytest
 
 from gridstats.__main__ import main
 from gridstats.plans import reports
+from gridstats.plans.benchmarks import run_time_stats
 from gridstats.plans.jobs import run_job
 from gridstats.sources.files import CSV_READ_OPTIONS, read_readings, write_table
 from gridstats.sources.points import read_points
@@ -59,6 +60,8 @@ def test_timed_runs_are_logged(spark, inputs, tmp_path):
     assert sorted(r.run_num for r in rows) == [1, 2]
     assert {r.measurement for r in rows} == {"perf_query1_sql_parquet"}
     assert all(r.job_time > 0 for r in rows)
+    stats = run_time_stats(spark.read.parquet(log)).collect()
+    assert [(r.measurement, r.runs) for r in stats] == [("perf_query1_sql_parquet", 2)]
 
 
 def test_ingest_command(spark, tmp_path):
