@@ -10,7 +10,9 @@ document with a smaller id.  To find all of them without comparing documents:
    smaller document has as a whole is repeated as a whole.
 3. *Suffix arrays.*  Where spans of one owner differ, some of their strings may
    still be equal: at the edges of a passage.  These spans, a small part of the
-   text, go into suffix arrays, where equal strings are neighbours.
+   text, go into suffix arrays, where equal strings are neighbours.  An owner
+   with more spans than one array should hold is split by the bytes next to
+   it, which equal strings share too.
 
 Suffix arrays are built in two stages: suffixes smaller than their successors
 are sorted directly, the others follow from a scan over the buckets of first
@@ -196,8 +198,29 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         )
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the spans asked for."""
+def split_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Each span in two parts by where the owner stands in its strings: span, start, end and a narrower owner hash.
+
+    Strings with the owner in their first half all hold the bytes that follow
+    it, the others those before it.  Both are the same for equal strings, so
+    these meet under the narrower hash, and every string is in one part.
+    """
+    numbers, half = BYTE_NUMBERS[data], (length - OWNER) // 2
+    sizes = end - begin - OWNER + 1
+    of = np.repeat(np.arange(len(begin)), sizes)
+    places = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + begin[of]
+    held = np.flatnonzero(range_hashes(numbers, places, places + OWNER) >> np.uint64(24) == owner[of].astype(np.uint64))
+    place = places[held[np.searchsorted(of[held], np.arange(len(begin)))]]  # the leftmost is the owner
+    early, late = np.maximum(begin, place - half), np.minimum(end, place - half - 1 + length)
+    first, second = np.flatnonzero(early + length <= end), np.flatnonzero(begin + length <= late)
+    after = range_hashes(numbers, place[first], place[first] + length - half)
+    before = range_hashes(numbers, place[second] - half - 1, place[second] + OWNER)
+    narrower = np.concatenate([after, before]) >> np.uint64(24)
+    return np.concatenate([first, second]), np.concatenate([early[first], begin[second]]), np.concatenate([end[first], late[second]]), narrower.astype(np.int64)
+
+
+def _contents(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the spans asked for, those of crowded owners in two parts."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         asked = batch.column("asked")
@@ -206,10 +229,18 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = spans.field("start").to_numpy(zero_copy_only=False)
         begin = offsets[row] + start
         end = begin + spans.field("size").to_numpy(zero_copy_only=False)
+        owner = spans.field("owner").to_numpy(zero_copy_only=False)
+        crowded = spans.field("crowded").to_numpy(zero_copy_only=False).astype(bool)
+        if crowded.any():
+            some = np.flatnonzero(crowded)
+            span, first, last, narrower = split_spans(data, begin[some], end[some], owner[some], length)
+            row = np.concatenate([row[~crowded], row[some][span]])
+            begin, end, owner = np.concatenate([begin[~crowded], first]), np.concatenate([end[~crowded], last]), np.concatenate([owner[~crowded], narrower])
+            start = begin - offsets[row]
         content = pa.array([data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())
         take = pa.array(row)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(take), batch.column("text_key").take(take), pa.array(start), spans.field("owner"), content], ["id", "text_key", "start", "owner", "content"]
+            [batch.column("id").take(take), batch.column("text_key").take(take), pa.array(start), pa.array(owner), content], ["id", "text_key", "start", "owner", "content"]
         )
 
 
@@ -228,19 +259,21 @@ def repeated_in_spans(contents: list[bytes], ids: np.ndarray, length: int) -> tu
     return _united(of[again], start, start + length)
 
 
-def _removed_ranges(documents: DataFrame, length: int) -> DataFrame:
+def _removed_ranges(documents: DataFrame, length: int, array_bytes: int) -> DataFrame:
     """Ranges to remove, overlapping ones included: id, text_key, start, end."""
     spans = documents.where("id is not null").mapInArrow(lambda b: _spans(b, length), _SPANS)
     owner, same = Window.partitionBy("owner"), Window.partitionBy("owner", "span")
     seen = spans.withColumn("first", F.min("id").over(same)).withColumn("differ", F.min("span").over(owner) != F.max("span").over(owner))
     known = F.col("span").isNull() | (F.col("first") < F.col("id"))
-    seen = written(seen.where(known | F.col("differ")).select("id", "text_key", "start", "size", "owner", known.alias("known")), "spans")
+    crowded = (F.sum(F.when(~known, F.col("size"))).over(owner) > array_bytes).alias("crowded")
+    seen = seen.where(known | F.col("differ")).select("id", "text_key", "start", "size", "owner", known.alias("known"), crowded)
+    seen = written(seen, "spans")
     whole = seen.where("known").select("id", "text_key", "start", (F.col("start") + F.col("size")).alias("end"))
 
     open_ = seen.where("not known")
-    arrays = max(1, -(-(open_.agg(F.sum("size")).first()[0] or 0) // ARRAY_BYTES))
-    asked = open_.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "size", "owner")).alias("asked"))
-    contents = documents.join(asked, ["id", "text_key"]).mapInArrow(_contents, "id bigint, text_key bigint, start bigint, owner bigint, content binary")
+    arrays = max(1, -(-(open_.agg(F.sum("size")).first()[0] or 0) // array_bytes))
+    asked = open_.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "size", "owner", "crowded")).alias("asked"))
+    contents = documents.join(asked, ["id", "text_key"]).mapInArrow(lambda b: _contents(b, length), "id bigint, text_key bigint, start bigint, owner bigint, content binary")
 
     def resolve(rows: pd.DataFrame) -> pd.DataFrame:
         span, start, end = repeated_in_spans(rows["content"].tolist(), rows["id"].to_numpy(), length)
@@ -275,7 +308,7 @@ def _cut(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def without_repeats(documents: DataFrame, length: int = 50, keep_text: bool = True) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 50, keep_text: bool = True, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """``documents`` with what is left of each text when repeated passages are cut out.
 
     Adds n_bytes (UTF-8 bytes of the text), n_removed (bytes), n_spans (runs
@@ -289,7 +322,7 @@ def without_repeats(documents: DataFrame, length: int = 50, keep_text: bool = Tr
     """
     own = documents.drop("n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "id", "text_key", "ranges")
     marked = own.withColumn("id", F.col("doc_id").cast("bigint")).withColumn("text_key", F.hash("text").cast("bigint"))
-    found = _removed_ranges(marked.select("id", "text_key", "text"), length)
+    found = _removed_ranges(marked.select("id", "text_key", "text"), length, array_bytes)
     ranges = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema), "n_bytes bigint, n_removed bigint, n_spans bigint", "kept_text string" if keep_text else "kept_sha256 string"]
     return marked.join(ranges, ["id", "text_key"], "left").mapInArrow(lambda b: _cut(b, keep_text), ", ".join(schema))

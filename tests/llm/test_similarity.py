@@ -124,6 +124,33 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sum(w[1] for w in want.values()) > 1000
 
 
+def test_split_spans_keep_every_string_once_and_equal_ones_together():
+    rng, length = np.random.default_rng(4), 50
+    for letters in (2, 5):
+        data = np.concatenate([part := rng.integers(97, 97 + letters, 400).astype(np.uint8), part[50:300], rng.integers(97, 97 + letters, 300).astype(np.uint8), part])
+        row, start, size, owner, _ = suffixes.owned_spans(data, np.array([0, len(data)]), length)
+        span, first, last, narrower = suffixes.split_spans(data, start, start + size, owner.astype(np.int64), length)
+        strings = [(k, int(key)) for a, b, key in zip(first, last, narrower) for k in range(a, b - length + 1)]
+        assert sorted(k for k, _ in strings) == list(range(len(data) - length + 1))
+        keys = {}
+        assert all(keys.setdefault(data[k : k + length].tobytes(), key) == key for k, key in strings)
+        assert len(keys) < len(strings) and len(span) > len(start)
+
+
+def test_a_string_in_many_surroundings_is_split_and_loses_no_match(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcé ") for _ in range(n))
+    around = [(letters(40), letters(40)) for _ in range(12)]
+    phrase = "this phrase is everywhere"
+    texts = [(i, letters(9) + rng.choice(around)[0][-rng.randint(5, 40) :] + phrase + rng.choice(around)[1][: rng.randint(5, 40)] + letters(9)) for i in range(300)]
+    texts += [(400, "ab" * 90), (401, "b" + "ab" * 60), (402, phrase * 4), (403, phrase * 3)]
+    df = spark.createDataFrame(rows_of_texts(texts), SCHEMA).repartition(4)
+    got = suffixes.without_repeats(df.select("doc_id", "text"), keep_text=False, array_bytes=400).drop("text").collect()
+    want = brute_repeats(texts)
+    assert {r.doc_id: tuple(r)[1:] for r in got} == want
+    assert sum(w[1] > 0 for w in want.values()) > 50
+
+
 def test_long_texts_are_read_in_segments(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "SEGMENT", 200)
     texts = made_up_texts(6)
