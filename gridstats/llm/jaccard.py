@@ -252,6 +252,8 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     sets = named.join(groups, "id").mapInArrow(lambda b: _sets(b, words), "id bigint, group bigint, size bigint, grams binary")
     sets = written(sets.where("size > 0"), "sets")
     first = sets.where(F.col("id") == F.col("group")).groupBy("group").agg(F.min("grams").alias("first"))
+    # Written, so that no aggregation stands between shuffle and join: Spark splits a crowded group only then.
+    first = written(first, "first")
     compared = sets.join(first, "group").mapInArrow(lambda b: _against_first(b, percent), "id bigint, group bigint, linked boolean")
     compared = written(compared, "compared")
     loose = compared.where("not linked").select("id", "group").distinct()
