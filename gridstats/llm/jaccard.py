@@ -127,9 +127,11 @@ def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Itera
     Texts of a batch with a key in common are joined here: only the first
     keeps the key, and shares a key of their own with each of the others.  A
     key that very many texts have so leaves a task about once per batch.
+    Texts without an id have no links, so they get no keys and take none from others.
     """
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        named = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+        ids = batch.column(0).fill_null(0).to_numpy()
         data, offsets = text_bytes(batch.column(1))
         sizes, keys, owners = [], [], []
         for lo, hi in row_groups(offsets, 1 << 20):
@@ -139,6 +141,7 @@ def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Itera
             keys.append(key)
             owners.append(owner + lo)
         key, owner = np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
+        key, owner = key[named[owner]], owner[named[owner]]
         order = np.lexsort((ids[owner], key))
         key, owner = key[order], owner[order]
         new = np.diff(key, prepend=~key[:1]) != 0

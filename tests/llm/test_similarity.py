@@ -175,3 +175,11 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert cut == [(-1, 0), (-1, 0), (5, 0), (5, 0), (5, 0), (8, len(shared))]
     empty = df.limit(0)
     assert jaccard.similar_documents(empty).count() == 0 and suffixes.repeated_passages(empty).count() == 0
+
+
+def test_copies_beside_a_text_without_an_id_stay_linked(spark):
+    text = "ten plain words that stand here so that copies link"
+    rows = [(None, text), (5, text), (9, text), (12, "nothing in common with the others at all")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = {(r["doc_id"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
+    assert found == {(None, None), (5, 5), (9, 5), (12, 12)}
