@@ -90,6 +90,24 @@ def test_sources_keep_less_than_a_block_from_their_weight(spark):
     assert mixing.in_mixed_order(df.limit(0), ["doc_id"]).count() == 0
 
 
+def test_weights_that_fit_no_period_are_met_over_the_whole_output(spark):
+    df = spark.range(3010).selectExpr("id as doc_id", "if(id < 3000, 'large', 'small') as source")
+    weights = {"large": 0.987, "small": 0.013}
+    mixed = mixing.mix_sources(df, ["doc_id"], weights=weights, block_rows=1, period=50).orderBy("mix_position").collect()
+    assert [r.mix_position for r in mixed] == list(range(len(mixed))) and len({r.doc_id for r in mixed}) == 3010
+    for source, weight in weights.items():
+        shown = np.cumsum([r.source == source for r in mixed])
+        assert np.abs(shown - weight * np.arange(1, len(shown) + 1)).max() < 1
+
+
+def test_long_schedules_are_written_in_pieces(spark, monkeypatch):
+    df = spark.range(900).selectExpr("id as doc_id", "concat('s', id % 7 % 3) as source")
+    whole = sorted(mixing.mix_sources(df, ["doc_id"], block_rows=1, period=20).collect())
+    monkeypatch.setattr(mixing, "HELD", 200)
+    monkeypatch.setattr(mixing, "SMALL", 0)
+    assert sorted(mixing.mix_sources(df, ["doc_id"], block_rows=1, period=20).collect()) == whole
+
+
 def test_shards_are_exact_and_uniform(spark):
     rows = sharding.document_shards(documents(spark, [f"t{i % 90}" for i in range(1003)]), shards=24).collect()
     sizes = np.bincount([r.shard for r in rows])
