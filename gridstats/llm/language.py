@@ -98,7 +98,7 @@ def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, see
     return LanguageModel(names, idf, np.concatenate(centres).astype(np.float32), min(farthest, default=0.0) / 2)
 
 
-def learn_languages(documents: DataFrame, per_language: int = 2000, max_bytes: int = 20_000) -> LanguageModel:
+def learn_languages(documents: DataFrame, per_language: int = 2000, max_bytes: int = 40_000_000) -> LanguageModel:
     """Fit on a bounded sample of the documents outside the held-out fold that name their language."""
     sample = labelled_sample(documents.where(~held_out()), "lang", per_language, max_bytes)
     return fit_languages(sample["text"].tolist(), sample["lang"].tolist())

@@ -116,8 +116,12 @@ def _gradients(model: QualityModel, data: np.ndarray, offsets: np.ndarray, label
     np.add.at(by_half, p["right"], by_chunk * ~from_left)
     by_half *= p["top"] > 0
     place = np.arange(len(by_half))[:, None] * HALF + p["where"] * HOP
-    seen = CODES[p["padded"][place[..., None] + np.arange(WIDTH)]].reshape(*place.shape, -1)
-    return [np.einsum("hf,hfk->kf", by_half, seen), by_half.sum(axis=0), p["features"].T @ error, np.array(error.sum())]
+    filters = np.zeros_like(model.filters)
+    for lo in range(0, len(place), 4096):  # a long text is read piece by piece
+        part = place[lo : lo + 4096]
+        seen = CODES[p["padded"][part[..., None] + np.arange(WIDTH)]].reshape(*part.shape, -1)
+        filters = filters + np.einsum("hf,hfk->kf", by_half[lo : lo + 4096], seen)
+    return [filters, by_half.sum(axis=0), p["features"].T @ error, np.array(error.sum())]
 
 
 def fit_quality(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 12, batch: int = 64, seed: int = 9) -> QualityModel:
@@ -154,7 +158,7 @@ def fit_quality(texts: list[str], labels: np.ndarray, prior: float, epochs: int
     return model
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500, max_bytes: int = 16_000) -> QualityModel:
+def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500, max_bytes: int = 24_000_000) -> QualityModel:
     """Fit on a bounded sample of labelled documents outside the held-out fold; null labels don't count."""
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     shares = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}

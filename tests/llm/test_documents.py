@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridstats.llm import language, mixing, packing, quality, sharding, tokens
+from gridstats.llm import language, mixing, packing, quality, samples, sharding, tokens
 from gridstats.llm.tables import read
 from tests.helpers import data_dir
 
@@ -134,6 +134,17 @@ def test_languages_of_held_out_documents(spark):
     assert language.document_languages(table.limit(0)).count() == 0
 
 
+def test_labels_found_only_in_long_texts_are_learned(spark):
+    rows = [(i, "short words " * 3, "a") for i in range(40)] + [(i, "långa ord " * 3000, "b") for i in range(40, 80)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert set(language.learn_languages(docs).languages) == {"a", "b"}
+    labels = docs.selectExpr("doc_id", "if(lang = 'a', 1, 0) as quality")
+    assert quality.learn_quality(docs, labels).weights.any()
+    # Texts are drawn until the bytes are used up, a few in any case.
+    drawn = samples.labelled_sample(docs, "lang", per_label=40, max_bytes=400)["lang"].value_counts()
+    assert drawn["a"] == 400 // 36 and drawn["b"] == samples.FEW
+
+
 def test_quality_of_held_out_documents(spark):
     table, labels = read(spark, data_dir("sf0.1"), "documents"), read(spark, data_dir("sf0.1"), "labels")
     found = quality.document_quality(table, labels).join(labels, "doc_id").where("held_out").collect()
