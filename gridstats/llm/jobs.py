@@ -2,7 +2,8 @@
 
 Text tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 quality).  Vector table: ``embeddings`` (vec_id, embedding).  Token jobs read
-the vocabulary ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR.
+the vocabulary ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR,
+piece jobs the model ``piece_bpe_32k.model`` there.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridstats.llm import jaccard, language, mixing, neighbours, packing, quality, sharding, suffixes, topk
+from gridstats.llm import jaccard, language, mixing, neighbours, packing, pieces, quality, sharding, suffixes, topk, whitening
 from gridstats.llm.tables import read
 from gridstats.llm.tokens import Ranks, load_ranks
 
@@ -67,3 +69,17 @@ def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents shuffled into 24 shards of equal size."""
     return sharding.document_shards(read(spark, tables_dir, "documents"), shards=24)
+
+
+def run_encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and back: their number, and digests of the ids and of the decoded text."""
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = pieces.encoded_texts(read(spark, tables_dir, "documents"), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = [F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), *digests)
+
+
+def run_whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector."""
+    return whitening.whitened_components(read(spark, tables_dir, "embeddings"), components=32)
