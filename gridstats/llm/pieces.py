@@ -122,6 +122,9 @@ class PieceEncoder:
             chars = raw.decode(errors="surrogateescape")
             ends = np.cumsum([1 if "\udc80" <= c <= "\udcff" else len(c.encode()) for c in chars])
             broken = {int(e) - 1 for e, c in zip(ends, chars) if "\udc80" <= c <= "\udcff"}
+        if not broken and not self.longest:
+            places = np.arange(len(data) + 1)
+            return data, places[:-1], places[1:]
         changes, at = [], 0
         for place in sorted({*np.flatnonzero(self.starts[data]).tolist(), *broken}):
             if place < at:
@@ -164,15 +167,11 @@ class PieceEncoder:
         if not len(data):
             return b"", begins, ends
         if self.around:
-            at, edge = (len(data), ends[-1]) if self.last else (0, begins[0])
-            data, begins, ends = np.insert(data, at, SPACE), np.insert(begins, at, edge), np.insert(ends, at, edge)
+            edge, space = np.array([ends[-1] if self.last else begins[0]]), np.array([SPACE], np.uint8)
+            data, begins, ends = (np.concatenate(p if self.last else p[::-1]) for p in ((data, space), (begins, edge), (ends, edge)))
         if self.visible:
-            space = data == SPACE
-            counts = np.where(space, len(SIGN), 1)
-            first = (np.cumsum(counts) - counts)[space]
-            data, begins, ends = np.repeat(data, counts), np.repeat(begins, counts), np.repeat(ends, counts)
-            for i, byte in enumerate(SIGN):
-                data[first + i] = byte
+            wider = np.where(data == SPACE, len(SIGN), 1)
+            return data.tobytes().replace(b" ", SIGN), np.repeat(begins, wider), np.repeat(ends, wider)
         return data.tobytes(), begins, ends
 
     def _segments(self, text: bytes) -> Iterator[bytes]:
