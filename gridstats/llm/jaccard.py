@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from gridstats.llm.components import components
 from gridstats.llm.tables import written
-from gridstats.llm.textbytes import BASE, BYTE_NUMBERS, mixed, range_hashes, row_groups, text_bytes
+from gridstats.llm.textbytes import BASE, BYTE_NUMBERS, mixed, range_hashes, row_groups, sliced, text_bytes
 
 TILE = 1 << 18  # n-grams on either side of a tile, about
 
@@ -124,12 +124,12 @@ def band_keys(grams: np.ndarray, places: np.ndarray, percent: int) -> tuple[np.n
 def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Size and candidate keys of every text.
 
-    Texts of a batch with a key in common are joined here: only the first
+    Texts of a part with a key in common are joined here: only the first
     keeps the key, and shares a key of their own with each of the others.  A
-    key that very many texts have so leaves a task about once per batch.
+    key that very many texts have so leaves a task about once per part.
     Texts without an id have no links, so they get no keys and take none from others.
     """
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         named = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
         ids = batch.column(0).fill_null(0).to_numpy()
         data, offsets = text_bytes(batch.column(1))
@@ -158,7 +158,7 @@ def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Itera
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The sorted n-grams of every text, as bytes."""
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         for lo, hi in row_groups(offsets, 1 << 20):
             grams, places = ngram_sets(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], words)

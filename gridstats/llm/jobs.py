@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from gridstats.llm import jaccard, language, mixing, neighbours, packing, pieces, quality, sharding, suffixes, topk, whitening
 from gridstats.llm.tables import read
-from gridstats.llm.tokens import Ranks, load_ranks
+from gridstats.llm.tokens import Vocabulary, load_vocabulary
 
 
-def vocabulary() -> Ranks:
-    return load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def vocabulary() -> Vocabulary:
+    return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.samples import held_out, labelled_sample
-from gridstats.llm.textbytes import row_groups, text_bytes
+from gridstats.llm.textbytes import row_groups, sliced, text_bytes
 
 SIZE = 4096  # hashed trigrams
 SEGMENT = 1 << 20  # bytes counted at once
@@ -114,7 +114,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             names, scores, short = [], [], []
             for first, last in row_groups(offsets, SEGMENT):

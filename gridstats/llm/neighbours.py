@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.llm.tables import written
-from gridstats.llm.vectors import in_lists, unpacked, usable
+from gridstats.llm.vectors import best_places, in_lists, most_repeated, unpacked, usable
 
 
 @dataclass
@@ -58,8 +58,12 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0)
 
 
-def grow_tree(sample: np.ndarray, branches: int = 8, leaf_rows: int = 32, seed: int = 2) -> Tree:
-    """Split the sample by k-means until a node has at most ``leaf_rows`` vectors or only equal ones."""
+def grow_tree(sample: np.ndarray, branches: int = 8, leaf_share: float = 0.01, seed: int = 2) -> Tree:
+    """Split the sample by k-means until a node has at most ``leaf_share`` of it or only equal vectors.
+
+    The number of leaves, and so that of the leaves a query visits, does not depend on the size of the table.
+    """
+    leaf_rows = max(32, int(leaf_share * len(sample)))
     rng, tree = np.random.default_rng(seed), Tree([np.zeros((0, 0))], [[]])
     waiting = [(0, sample)]
     while waiting:
@@ -89,19 +93,16 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
     Distances come from the differences themselves; the faster formula only
     picks what can be among the nearest.
     """
-    out = []
+    out, reach = [], min(k * most_repeated(row_ids), len(rows))
     for lo in range(0, len(queries), 128):
         some = queries[lo : lo + 128]
         rough = _squared(some, rows)
         rough[query_ids[lo : lo + 128, None] == row_ids] = np.inf
-        kth = np.partition(rough, min(k, rough.shape[1]) - 1, axis=1)[:, min(k, rough.shape[1]) - 1]
+        kth = np.partition(rough, reach - 1, axis=1)[:, reach - 1]
         slack = 1e-12 * ((some * some).sum(axis=1) + (rows * rows).sum(axis=1).max(initial=0))
         query, row = np.nonzero((rough <= (kth + 4 * slack)[:, None]) & (rough < np.inf))
         distance = np.sqrt(((some[query] - rows[row]) ** 2).sum(axis=1))
-        order = np.lexsort((row_ids[row], distance, query))
-        first = np.flatnonzero(np.diff(query[order], prepend=-1))
-        place = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-        keep = order[place < k]
+        keep = best_places(query, distance, row_ids[row], k)
         out.append((query[keep] + lo, row[keep], distance[keep]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
@@ -160,8 +161,7 @@ def nearest_vectors(
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance
     in double precision; ties go to the smaller id.  The tree is learned from
-    about ``sample_rows`` rows and has a leaf for every few of them; every row
-    is indexed.  ``trial_queries`` queries are compared with the whole table to
+    about ``sample_rows`` rows; every row is indexed.  ``trial_queries`` queries are compared with the whole table to
     find how many leaves reach ``recall``.  Rows that cannot be compared,
     zero vectors among them, take no part.  Of rows with equal vectors only the
     k + 1 smallest ids can be in a result, so no more are indexed.  Rows that
@@ -179,13 +179,29 @@ def nearest_vectors(
     indexed = written(_with_leaf(rows.withColumn("n", F.dense_rank().over(equal)).where(F.col("n") <= k + 1), tree), "leaves")
     visits = _visits(indexed, tree, trials, k, recall) if trials else len(tree.children)
 
+    held = dict(indexed.groupBy("leaf").agg(F.countDistinct("vec_id")).collect())
+
+    def chosen(query: np.ndarray) -> list[int]:
+        """Leaves to visit: as many as the trials needed, and more while they hold too few rows."""
+        leaves, rows = [], 0
+        for leaf in tree.leaves(query):
+            if len(leaves) >= visits and rows > k:
+                break
+            leaves.append(leaf)
+            rows += held.get(leaf, 0)
+        return leaves
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        """For each leaf the queries that visit it, in lists of at most 1024."""
+        for whole in batches:
+            for batch in (whole.slice(lo, 1024) for lo in range(0, whole.num_rows, 1024)):
                 vectors = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                leaves = [[leaf for leaf, _ in zip(tree.leaves(v), range(visits))] for v in vectors]
-                take = pa.array(np.repeat(np.arange(len(leaves)), [len(x) for x in leaves]))
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(take), batch.column("vector").take(take), pa.array(np.concatenate(leaves))], ["vec_id", "vector", "leaf"])
+                leaves = [chosen(v) for v in vectors]
+                query, leaf = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves]), np.concatenate(leaves)
+                order = np.argsort(leaf, kind="stable")
+                visited, first = np.unique(leaf[order], return_index=True)
+                queries = batch.select(["vec_id", "vector"]).take(pa.array(query[order])).to_struct_array()
+                yield pa.RecordBatch.from_arrays([pa.array(visited), pa.ListArray.from_arrays(pa.array([*first, len(order)], pa.int32()), queries)], ["leaf", "queries"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,12 +211,9 @@ def nearest_vectors(
                 query, row, distance = nearest(matrix, query_ids, others, row_ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(row_ids[row]), pa.array(distance)], ["query_id", "vec_id", "score"])
 
-    visiting = queries.select("vec_id", "vector").mapInArrow(visit, "vec_id bigint, vector array<double>, leaf bigint")
-
-    def lists(of: DataFrame, size: int, name: str) -> DataFrame:
-        """A leaf's rows in lists of about ``size``; there are at most as many leaves as sampled rows."""
-        numbers = of.groupBy("leaf").agg(F.ceil(F.count("*") / size).alias("lists"))
-        return in_lists(of.join(F.broadcast(numbers), "leaf"), ["leaf"], F.col("lists"), name)
-
-    pairs = lists(visiting, 1024, "queries").join(lists(indexed, 8192, "rows"), "leaf").select("queries", "rows")
+    visiting = queries.select("vec_id", "vector").mapInArrow(visit, "leaf bigint, queries array<struct<vec_id: bigint, vector: array<double>>>")
+    # A leaf's rows in lists of about 8192; there are at most as many leaves as sampled rows.
+    numbers = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / 8192).alias("lists"))
+    listed = in_lists(indexed.join(F.broadcast(numbers), "leaf"), ["leaf"], F.col("lists"), "rows")
+    pairs = visiting.join(listed, "leaf").select("queries", "rows")
     return _ranked(pairs.mapInArrow(compare, _FOUND), k).select("query_id", "rank", "vec_id", "score")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.tables import written
-from gridstats.llm.tokens import Ranks, encoding
+from gridstats.llm.tokens import Encoder, Vocabulary
 
 
 def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int], weights: tuple[float, float, float] = (1, 1, 1), rule: str = "norm") -> np.ndarray:
@@ -82,7 +82,7 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int], weights: tup
     return out
 
 
-def token_pieces(documents: DataFrame, ranks: Ranks, longest: int = 2048, end: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: Vocabulary, longest: int = 2048, end: int = 0) -> DataFrame:
     """Token ids of every whole text, each closed by ``end``, in pieces of at most ``longest`` ids.
 
     Returns doc_id, piece, start, length and ids_crc32 (checksum of the ids as
@@ -91,11 +91,11 @@ def token_pieces(documents: DataFrame, ranks: Ranks, longest: int = 2048, end: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = array("I", encoder.encode_ordinary(text.as_py() or ""))
+                ids = array("I", encoder.encode(text.as_py() or ""))
                 ids.append(end)
                 if byteorder == "big":
                     ids.byteswap()
@@ -147,7 +147,11 @@ def pack_pieces(
     return dealt.groupBy("__block").applyInPandas(place, schema)
 
 
-def packed_documents(documents: DataFrame, ranks: Ranks, longest: int = 2048) -> DataFrame:
-    """Every document's token pieces packed into as few sequences of ``longest`` tokens as best fit finds."""
-    pieces = written(token_pieces(documents, ranks, longest), "pieces")
+def packed_documents(documents: DataFrame, vocabulary: Vocabulary, longest: int = 2048) -> DataFrame:
+    """Every document's token pieces packed into as few sequences of ``longest`` tokens as best fit finds.
+
+    A null or empty text is one piece with the closing id alone; repeated rows
+    are packed like any other, and an empty table gives an empty result.
+    """
+    pieces = written(token_pieces(documents, vocabulary, longest), "pieces")
     return pack_pieces(pieces, (longest, longest, longest**2))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.samples import held_out, labelled_sample
-from gridstats.llm.textbytes import row_groups, text_bytes
+from gridstats.llm.textbytes import row_groups, sliced, text_bytes
 
 WIDTH, HOP, HALF = 8, 4, 256  # bytes of a filter, between its places, and of half a chunk
 FILTERS = 24
@@ -162,7 +162,10 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500
     """Fit on a bounded sample of labelled documents outside the held-out fold; null labels don't count."""
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     shares = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
-    sample = labelled_sample(documents.select("doc_id", "text").join(known, "doc_id"), "quality", per_label, max_bytes)
+    # Few enough ids to send to every task, so that no text has to move to meet its label.
+    drawn = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * per_label) for q in (0, 1)]
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+    sample = labelled_sample(texts, "quality", per_label, max_bytes)
     return fit_quality(sample["text"].tolist(), sample["quality"].to_numpy(np.float32), shares.get(1, 0) / max(1, sum(shares.values())))
 
 
@@ -170,7 +173,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``documents`` with ``quality_score`` (0 to 1, higher: better), from the whole text alone; a null text scores as an empty one."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             parts = [model.score(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]) for lo, hi in row_groups(offsets, 1 << 20)]
             scores = np.concatenate(parts).astype(np.float64) if parts else np.zeros(0)
@@ -181,6 +184,11 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def document_quality(documents: DataFrame, labels: DataFrame, good: float = 0.7) -> DataFrame:
-    """Quality of every document: doc_id, held_out, score, predicted (1 from a score of ``good`` on)."""
+    """Quality of every document: doc_id, held_out, score, predicted (1 from a score of ``good`` on).
+
+    A null text scores as an empty one; without labels of both kinds every
+    score is the share of good ones.  Repeated rows get a row each, and an
+    empty table gives an empty result.
+    """
     found = score_quality(documents.select("doc_id", "text"), learn_quality(documents, labels))
     return found.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= good).cast("int").alias("predicted"))

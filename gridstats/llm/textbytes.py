@@ -29,6 +29,17 @@ def row_groups(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def sliced(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of at most ``limit`` bytes of text; a longer text stands alone.
+
+    What a task makes of a part can go before the next one, however much text a batch holds.
+    """
+    for batch in batches:
+        offsets = text_bytes(batch.column(text))[1]
+        for lo, hi in row_groups(offsets, limit):
+            yield batch.slice(lo, hi - lo)
+
+
 # A drawn odd number for every byte value.
 BYTE_NUMBERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -21,11 +22,16 @@ from pyspark.sql import DataFrame
 # How byte-level BPE vocabularies of this kind split text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Ranks = dict[bytes, int]
+LONG = 10_000  # white-space characters in a row that are encoded on their own
 
 
-def load_ranks(path: str) -> Ranks:
-    """Token bytes and ids of a byte-level BPE ``tokenizer.json`` whose ids follow its merge order.
+class Vocabulary(NamedTuple):
+    ranks: dict[bytes, int]  # token bytes and ids
+    special: dict[str, int]  # strings that are one token wherever they stand
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a byte-level BPE ``tokenizer.json`` whose ids follow its merge order.
 
     The file writes each byte as a printable character: itself where it is
     one, else the next free character from 256 on.
@@ -37,17 +43,34 @@ def load_ranks(path: str) -> Ranks:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     ids = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
     if ids != sorted(ids):
         raise ValueError(f"{path}: ids do not follow the merge order")
-    return ranks
+    return Vocabulary(ranks, special)
+
+
+class Encoder:
+    """Ids of texts of any length."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, special = vocabulary
+        self._texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        # The pattern looks ahead from every character of a run, which very long runs do not survive.
+        self._runs = regex.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}")
 
-def encoding(ranks: Ranks) -> tiktoken.Encoding:
-    """The vocabulary as an encoder; strings of special tokens are ordinary text."""
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def encode(self, text: str, special: bool = True) -> list[int]:
+        """Ids of ``text``; strings of special tokens are such tokens, or else ordinary text."""
+        some = (lambda part: self._texts.encode(part, allowed_special="all")) if special else self._texts.encode_ordinary
+        ids, at = [], 0
+        for run in self._runs.finditer(text):
+            # The last space before a word belongs to what follows; all others are one pre-token.
+            end = run.end() - (run.end() < len(text))
+            ids += some(text[at : run.start()]) + self._spaces.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + some(text[at:]) if ids else some(text[at:])
 
 
 class TokenTree:
@@ -57,7 +80,7 @@ class TokenTree:
     characters and tokens of its two children.
     """
 
-    def __init__(self, text: str, encoder: tiktoken.Encoding, leaf: int = 64):
+    def __init__(self, text: str, encoder: Encoder, leaf: int = 64):
         self.encoder, self.leaf, self.encoded = encoder, leaf, 0
         self.split = regex.compile(PATTERN)
         self._build(self._leaves(text))
@@ -74,7 +97,7 @@ class TokenTree:
 
     def _count(self, text: str) -> int:
         self.encoded += len(text)
-        return len(self.encoder.encode_ordinary(text))
+        return len(self.encoder.encode(text, special=False))
 
     def _build(self, parts: list[str], tokens: list[int] | None = None) -> None:
         self.parts = parts
@@ -153,7 +176,7 @@ class TokenTree:
         return b.isspace() and not a.isspace()
 
 
-def edited_token_counts(documents: DataFrame, ranks: Ranks, edits: str = "edits") -> DataFrame:
+def edited_token_counts(documents: DataFrame, vocabulary: Vocabulary, edits: str = "edits") -> DataFrame:
     """Tokens of every document before and after its edits.
 
     ``documents`` has doc_id, text and a column of edits, an array of
@@ -166,7 +189,7 @@ def edited_token_counts(documents: DataFrame, ranks: Ranks, edits: str = "edits"
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             rows = []
             for text, changes in zip(batch.column(1), batch.column(2)):

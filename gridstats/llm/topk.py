@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.llm.tables import written
-from gridstats.llm.vectors import in_lists, unpacked, usable
+from gridstats.llm.vectors import best_places, in_lists, most_repeated, unpacked, usable
 
 SLICES = 2
 ROWS, QUERIES = 8192, 1024  # in a list
@@ -41,26 +41,18 @@ def _slice_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [queries[:, a:b] @ rows[:, a:b].T for a, b in zip(cuts, cuts[1:])]
 
 
-def _best(query: np.ndarray, score: np.ndarray, row_id: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k best entries of each query: highest score, then smallest id."""
-    order = np.lexsort((row_id, ~score, query))  # ~ turns whole numbers round exactly
-    first = np.flatnonzero(np.diff(query[order], prepend=-1))
-    place = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-    return order[place < k]
-
-
 def entries(queries: np.ndarray, query_ids: np.ndarray, cutoffs: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int, leaders: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query place, row id, score) of at most k rows per query.
 
     With ``leaders`` the rows leading in a slice; else all that reach the
     query's cutoff.  A query is not its own result.
     """
-    out = []
+    out, times = [], most_repeated(row_ids)
     for lo in range(0, len(queries), 256):
         some = slice(lo, lo + 256)
         parts = _slice_scores(queries[some], rows)
         if leaders:
-            top = min(k + 1, len(rows))
+            top = min((k + 1) * times, len(rows))
             near = np.zeros(parts[0].shape, bool)
             for part in parts:
                 np.put_along_axis(near, np.argpartition(-part, top - 1, axis=1)[:, :top], True, axis=1)
@@ -72,7 +64,7 @@ def entries(queries: np.ndarray, query_ids: np.ndarray, cutoffs: np.ndarray, row
         if not leaders:
             reach = score >= cutoffs[some][query]
             query, row, score = query[reach], row[reach], score[reach]
-        keep = _best(query, score, row_ids[row], k)
+        keep = best_places(query, ~score, row_ids[row], k)  # ~ turns whole numbers round exactly
         out.append((query[keep] + lo, row_ids[row[keep]], score[keep]))
     return tuple(np.concatenate(x) for x in zip(*out))
 

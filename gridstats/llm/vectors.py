@@ -31,6 +31,22 @@ def in_lists(rows: DataFrame, keys: list[str], number: Column, name: str, extra:
     return dealt.groupBy(*keys, "__list").agg(F.collect_list(F.struct("vec_id", "vector", *extra)).alias(name)).drop("__list")
 
 
+def best_places(query: np.ndarray, badness: np.ndarray, row_id: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k best rows of each query: least badness, then smallest id; of rows with the same id only the best."""
+    order = np.lexsort((badness, row_id, query))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(query[order]) != 0) | (np.diff(row_id[order]) != 0)
+    order = order[new]
+    order = order[np.lexsort((row_id[order], badness[order], query[order]))]
+    first = np.flatnonzero(np.diff(query[order], prepend=-1))
+    return order[np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order)))) < k]
+
+
+def most_repeated(row_id: np.ndarray) -> int:
+    """How often the most frequent id occurs."""
+    return int(np.unique(row_id, return_counts=True)[1].max(initial=1))
+
+
 def unpacked(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
     """Ids and matrix of one list, and its rows."""
     rows = cell.values

@@ -20,7 +20,7 @@ TEXTS = [None, "", " ", "don't stop", "a  b\n\nc ", "été ２ 12 !?", "word " *
 
 @pytest.fixture(scope="module")
 def ranks():
-    return tokens.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokens.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def documents(spark, texts=TEXTS):
@@ -45,6 +45,21 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark, ranks):
     assert packing.packed_documents(documents(spark).limit(0), ranks).count() == 0
 
 
+def test_special_tokens_and_very_long_white_space(ranks):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = tokens.Encoder(ranks)
+    ends = ["", "a", "\n", "\x1c", " <|endoftext|> b", "'s"]
+    for before in ends:
+        for after in ends:
+            text = before + " " * (tokens.LONG + 5) + "\t " + after + "\n" * tokens.LONG
+            assert encoder.encode(text) == plain.encode(text, add_special_tokens=False).ids
+    assert encoder.encode("a<|endoftext|>") == [64, 50256] and 50256 not in encoder.encode("a<|endoftext|>", special=False)
+    assert sum(len(encoder._texts.decode([i])) for i in encoder.encode(" " * 2_000_000 + "end")) == 2_000_003
+    assert tokens.TokenTree(" " * 2_000_000 + "end", encoder).count == len(encoder.encode(" " * 2_000_000 + "end"))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     lengths = np.random.default_rng(0).integers(1, 1500, 3000)
@@ -56,7 +71,7 @@ def test_every_capacity_holds(rule):
 
 
 def test_edited_counts_equal_counting_anew(spark, ranks):
-    encoder, rng = tokens.encoding(ranks), random.Random(1)
+    encoder, rng = tokens.Encoder(ranks), random.Random(1)
     parts = ["a", " ", "  ", "'s", "'", "\n", "12", "!", "é ", "word more", " x"]
     for _ in range(300):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(60)))
@@ -65,12 +80,12 @@ def test_edited_counts_equal_counting_anew(spark, ranks):
             at, length, new = rng.randrange(len(text) + 2), rng.randrange(8), "".join(rng.choice(parts) for _ in range(rng.randrange(4)))
             text = text[:at] + new + text[at + length :]
             tree.edit(at, length, new)
-            assert tree.text == text and tree.count == len(encoder.encode_ordinary(text))
+            assert tree.text == text and tree.count == len(encoder.encode(text, special=False))
     edits = F.expr("array(named_struct('start', 2, 'length', 1, 'new', ' new '), null, named_struct('start', 0, 'length', 0, 'new', null))")
     rows = {r.doc_id: r for r in tokens.edited_token_counts(documents(spark).withColumn("edits", edits), ranks).collect()}
     for i, text in enumerate(TEXTS):
         after = (text or "")[:2] + " new " + (text or "")[3:]
-        assert (rows[i].tokens_before, rows[i].tokens_after) == tuple(len(encoder.encode_ordinary(t)) for t in (text or "", after))
+        assert (rows[i].tokens_before, rows[i].tokens_after) == tuple(len(encoder.encode(t, special=False)) for t in (text or "", after))
     assert rows[6].chars_encoded < 1000 < rows[6].chars_after
 
 

@@ -63,6 +63,16 @@ def test_most_true_neighbours_are_found(spark):
     assert hits >= 0.9 * 10 * 15
 
 
+def test_rows_stored_many_times_take_no_places(spark):
+    v = vectors(400)
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(7, v[7].tolist())] * 12 + [(8, (v[0] + 0.01 * n).tolist()) for n in range(9)]
+    for search, k in ((nearest_vectors, 10), (highest_products, 5)):
+        found = search(table(spark, rows), k=k, every=100).collect()
+        for query in range(0, 400, 100):
+            own = [r.vec_id for r in found if r.query_id == query]
+            assert len(own) == len(set(own)) == k
+
+
 def test_few_or_no_vectors(spark):
     few = table(spark, [(0, [1.0, 2.0]), (100, [1.0, 2.0]), (100, [1.0, 2.0]), (7, [0.0, 1.0])])
     assert [(r.query_id, r.vec_id) for r in nearest_vectors(few).orderBy("query_id", "rank").collect()] == [(0, 100), (0, 7), (100, 0), (100, 7)]
