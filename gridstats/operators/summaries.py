@@ -68,6 +68,23 @@ def partial_sums(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
     return df.groupBy(*keys).agg(*[part for prefix, source in measures.items() for part in mean_parts(source, prefix)])
 
 
+def summary_parts(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, str] = REPORT_MEASURES) -> DataFrame:
+    """What :func:`summarize` needs of a group, in a form that adds up: the parts of each mean, minimum and maximum."""
+    ends = [end(source).alias(f"{prefix}_{name}") for prefix, source in measures.items() for name, end in (("min", F.min), ("max", F.max))]
+    return df.groupBy(*keys).agg(*[part for prefix, source in measures.items() for part in mean_parts(source, prefix)], *ends)
+
+
+def summarize_parts(
+    parts: DataFrame, keys: Sequence[str], measures: Sequence[str] = tuple(REPORT_MEASURES), stats: Sequence[str] = ("avg", "min", "max")
+) -> DataFrame:
+    """:func:`summarize` over all rows that ``parts`` were made of, from the parts alone."""
+    sums = [F.sum(f"{m}_{part}").alias(f"{m}_{part}") for m in measures for part in ("units", "rest", "n")]
+    ends = [end(f"{m}_{name}").alias(f"{m}_{name}") for m in measures for name, end in (("min", F.min), ("max", F.max))]
+    merged = parts.groupBy(*keys).agg(*sums, *ends)
+    column = lambda m, stat: mean_from_parts(m).alias(f"{m}_avg") if stat == "avg" else F.col(f"{m}_{stat}")
+    return merged.select(*keys, *[column(m, stat) for m in measures for stat in stats])
+
+
 def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Mapping[str, str] = REPORT_MEASURES) -> DataFrame:
     """Merge partial sums to coarser ``keys``: ``<prefix>_sum``, ``<prefix>_n``, ``<prefix>_avg``.
 

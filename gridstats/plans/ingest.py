@@ -91,8 +91,8 @@ def run_landed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, readings: DataFrame, csv_path: str) -> DataFrame:
     """Write readings as header-less CSV and read them back with the declared schema."""
-    write_table(readings, csv_path, "csv")
-    return read_readings(spark, csv_path, "csv")
+    write_table(readings, csv_path, "csv", one_line=True)
+    return read_readings(spark, csv_path, "csv", one_line=True)
 
 
 def run_scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,27 +73,22 @@ def trend_points(trend: DataFrame, country: str, measurement: str = "query2_df")
     return to_points(rows, measurement, month_start("year_month"), {"Country": F.lit(country)}, TREND_FIELDS)
 
 
-def publish(spark: SparkSession, points: DataFrame, points_path: str) -> DataFrame:
-    """Write points (replacing their measurement's partition) and return them read back, Country as a column."""
+def publish(spark: SparkSession, points: DataFrame, measurement: str, points_path: str) -> DataFrame:
+    """Write the points of a measurement (replacing earlier ones) and return them read back, Country as a column."""
     write_points(points, points_path)
-    stored = read_points(spark, points_path).where(F.col("measurement").isin(_measurements(points)))
+    stored = read_points(spark, points_path).where(F.col("measurement") == measurement)
     return stored.select("measurement", "ts", tag("Country").alias("country"), "field", "value_double", "value_long", "value_string")
 
 
-def _measurements(points: DataFrame) -> list[str]:
-    # The measurements of a published result: a handful of literal names.
-    return [r.measurement for r in points.select("measurement").distinct().collect()]
-
-
 def run_result_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "result_points")
-    return publish(spark, yearly_points(yearly_stats(readings_table(spark, tables_dir))), f"{out}/points")
+    return publish(spark, yearly_points(yearly_stats(readings_table(spark, tables_dir))), "query1_df", f"{out}/points")
 
 
 def run_trend_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "trend_points")
     trend = monthly_trend(readings_table(spark, tables_dir), DEFAULT_COUNTRY)
-    return publish(spark, trend_points(trend, DEFAULT_COUNTRY), f"{out}/points")
+    return publish(spark, trend_points(trend, DEFAULT_COUNTRY), "query2_df", f"{out}/points")
 
 
 # ---------------------------------------------------------------- reading back

@@ -4,6 +4,9 @@ CSV is written without a header and read back with the declared schema.  The
 options keep every value exact on the way through text: RFC 4180 quoting,
 no trimming of leading or trailing spaces, an empty string written as ``""``
 and a null as nothing, timestamps to the microsecond and UTF-8 throughout.
+With ``one_line`` texts may hold line breaks, too: they are written as ``\\n``
+and ``\\r`` (a backslash as ``\\b``), so every row stays on one line and large
+files can still be read by several tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from gridstats.schema import READINGS
 from gridstats.sources.tables import read_path
@@ -45,15 +49,30 @@ def _check_format(fmt: str) -> str:
     return fmt
 
 
-def read_readings(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType = READINGS, multiline: bool = False) -> DataFrame:
+# In this order when reading; writing goes the other way.  After a backslash comes one of these letters, never a backslash.
+_LINE_SIGNS = {"\n": "\\n", "\r": "\\r", "\\": "\\b"}
+
+
+def _signs(df: DataFrame, changes: list[tuple[str, str]]) -> DataFrame:
+    texts = {f.name: F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, StringType)}
+    for old, new in changes:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return df.withColumns(texts)
+
+
+def read_readings(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType = READINGS, multiline: bool = False, one_line: bool = False
+) -> DataFrame:
     """Read readings from CSV or Parquet with a declared schema.
 
     ``multiline`` allows line breaks inside quoted CSV values at the price of
     reading each CSV file in one task; leave it off for splittable scans.
+    ``one_line`` restores the texts of CSV files written with it.
     """
     fmt = _check_format(fmt)
     options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower()) if fmt == "csv" else {}
-    return read_path(spark, path, schema, fmt, options)
+    found = read_path(spark, path, schema, fmt, options)
+    return _signs(found, [(sign, text) for text, sign in _LINE_SIGNS.items()]) if one_line and fmt == "csv" else found
 
 
 def write_table(
@@ -64,6 +83,7 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     single_file: bool = False,
     dynamic_overwrite: bool = False,
+    one_line: bool = False,
 ) -> None:
     """Write ``df`` as CSV (header-less, lossless options) or Parquet.
 
@@ -72,9 +92,11 @@ def write_table(
     ``dynamic_overwrite`` replaces only the partitions present in ``df``
     (used for the partitioned state tables a job maintains).
     ``single_file`` coalesces to one task and is meant for small result
-    tables only.
+    tables only.  ``one_line`` keeps every CSV row on one line, whatever its texts hold.
     """
     fmt = _check_format(fmt)
+    if one_line and fmt == "csv":
+        df = _signs(df, list(reversed(_LINE_SIGNS.items())))
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite" if dynamic_overwrite else mode)
     if fmt == "csv":

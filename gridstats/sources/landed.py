@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.functions.csvline import empty_to_null, field_count, parse_double, parse_flag, split_reading_fields, strip_one_cr
@@ -150,22 +150,28 @@ def read_landed_files(spark, path, recursive: bool = True) -> DataFrame:
 
     Columns: file_path, line_no, line, landed_at.
 
-    Each file is read whole (``wholetext``; a landed file holds one zone and
-    one year, so its size is bounded) and split on line feeds, which numbers
-    its lines from 1 without any per-line Python; a carriage return before a
-    line feed stays part of the line, as in the landed-lines table.  The
-    landing time is the file's modification time as a UTC wall clock.
+    Large files are read by several tasks, each taking a block of bytes.  The
+    lines of every block are counted first; a line's number is its place in
+    its block after the lines of the blocks before.  Lines end with a line
+    feed; a carriage return before it stays part of the line, as in the
+    landed-lines table.  The landing time is the file's modification time as a
+    UTC wall clock.
     """
-    files = (
+    blocks = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(path, wholetext=True)
+        .option("lineSep", "\n")
+        .text(path)
         .select(
             # Given with percent signs, as in a link; a plus sign stands for itself.
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+            F.col("value").alias("line"),
             _ntz_from_instant("_metadata.file_modification_time").alias("landed_at"),
-            F.regexp_replace("value", "\n\\z", "").alias("text"),
-            F.length("value").alias("size"),
+            F.col("_metadata.file_block_start").alias("block"),
+            # Grows by one from line to line within a block.
+            F.monotonically_increasing_id().alias("turn"),
         )
     )
-    lines = files.where(F.col("size") > 0).select("file_path", "landed_at", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "landed_at")
+    counts = blocks.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("turn").alias("first"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
+    return blocks.join(starts, ["file_path", "block"]).select("file_path", (F.col("turn") + F.col("start")).alias("line_no"), "line", "landed_at")

@@ -114,7 +114,7 @@ def test_points_round_trip_to_the_yearly_table(spark, tmp_path):
     rows = [reading("2021-05-01 00:00:00", country=c, co2=v) for c, v in [("A", 1.0), ("A", 2.0), ("B", 3.0), (None, 4.0)]]
     rows.append(reading("bad", country="A", co2=9.0))
     yearly = reports.yearly_stats(readings(spark, rows))
-    stored = series.publish(spark, series.yearly_points(yearly), str(tmp_path / "points"))
+    stored = series.publish(spark, series.yearly_points(yearly), "query1_df", str(tmp_path / "points"))
     back = series.pivot_points(
         stored.withColumnRenamed("country", "c"),
         ["measurement", "ts", "c"],

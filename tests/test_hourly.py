@@ -48,7 +48,8 @@ def test_a_landing_stored_again_changes_no_panel(spark, tmp_path):
     earlier.write.partitionBy("landing").parquet(str(tmp_path / "readings"))
     line = "2022-01-01 01:00:00,Valtoria,Z,VT-1,200,2,60,4,src,false,"
     landed = lines(spark, [("a.csv", 1, LANDED_HEADER, T0), ("a.csv", 2, line, T0), ("a.csv", 3, "broken", T0)])
-    paths = [str(tmp_path / name) for name in ("readings", "quarantine", "results", "points")]
+    paths = [str(tmp_path / name) for name in ("readings", "quarantine", "parts", "results", "points")]
+    dashboard.add_parts(spark, paths[0], "earlier", paths[2])
     for _ in range(2):
         rows = dashboard.landed_to_dashboard(spark, landed, "monday", *paths).collect()
         assert sorted(tuple(r) for r in rows) == [("query1_df", "Valtoria", "2022", 150.0, 55.0), ("query2_df", "Valtoria", "2022_01", 150.0, 55.0)]
