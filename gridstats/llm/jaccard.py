@@ -13,8 +13,9 @@ reaches a threshold.  Comparing all pairs is out of the question, so:
    link is missed, and a passage that many texts share makes no candidates by
    itself.
 2. *Groups.*  Keys held by several texts join them into groups of possible
-   links.  Within a group most texts are linked to its first one; the rest are
-   compared with the group in tiles of texts of similar size.
+   links.  A small group is compared in one go.  In a larger one most texts are
+   linked to its first one; the rest are compared with the group in tiles of
+   texts of similar size.
 3. *Tiles.*  In a tile every set has a bitmap of hashed n-grams.  The bits that
    two bitmaps do not share bound the overlap from above; only pairs that pass
    have their sorted n-grams intersected.
@@ -210,6 +211,21 @@ def tile_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) ->
     return links
 
 
+def _in_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each group, given whole."""
+    for batch in batches:
+        a, b = [], []
+        for group in batch.column("members"):
+            ids = group.values.field("id").to_numpy(zero_copy_only=False)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.values.field("grams")]
+            if len(ids) > 1:
+                links = np.array(tile_links(sets, sets, percent), np.int64).reshape(-1, 2)
+                a.append(ids[links[:, 0]])
+                b.append(ids[links[:, 1]])
+        found = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (a, b)]
+        yield pa.RecordBatch.from_arrays(found, ["a", "b"])
+
+
 def _in_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = [], []
@@ -254,6 +270,11 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
 
     sets = named.join(groups, "id").mapInArrow(lambda b: _sets(b, words), "id bigint, group bigint, size bigint, grams binary")
     sets = written(sets.where("size > 0"), "sets")
+    sizes = written(sets.groupBy("group").agg(F.sum("size").alias("held")), "sizes")
+    # Dealt by group once, for the join and for the lists.
+    whole = sets.select("id", "group", "grams").join(sizes.where(F.col("held") <= TILE), "group").groupBy("group")
+    within = written(whole.agg(F.collect_list(F.struct("id", "grams")).alias("members")).select("members").mapInArrow(lambda b: _in_groups(b, percent), "a bigint, b bigint"), "links")
+    sets = sets.join(sizes.where(F.col("held") > TILE).select("group"), "group", "left_semi")
     first = sets.where(F.col("id") == F.col("group")).groupBy("group").agg(F.min("grams").alias("first"))
     # Written, so that no aggregation stands between shuffle and join: Spark splits a crowded group only then.
     first = written(first, "first")
@@ -265,6 +286,6 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     open_ = _tiles(sets.join(loose, ["id", "group"], "left_semi"), percent, "loose")
     open_ = open_.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     found = open_.join(everything, ["group", "band"]).select("loose", "all").mapInArrow(lambda b: _in_tiles(b, percent), "a bigint, b bigint")
-    links = found.unionByName(compared.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
+    links = within.unionByName(found).unionByName(compared.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
     joined = keyed.select("id", "size").join(components(links), "id", "left")
     return joined.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
