@@ -122,8 +122,18 @@ def band_keys(grams: np.ndarray, places: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _sized(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The number of different n-grams of every text."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        sizes = [np.zeros(0, np.int64)]
+        for lo, hi in row_groups(offsets, 1 << 20):
+            sizes.append(np.diff(ngram_sets(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], words)[1]))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(sizes))], ["id", "size"])
+
+
 def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Size and candidate keys of every text.
+    """Candidate keys of every text.
 
     Texts of a part with a key in common are joined here: only the first
     keeps the key, and shares a key of their own with each of the others.  A
@@ -134,11 +144,10 @@ def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Itera
         named = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
         ids = batch.column(0).fill_null(0).to_numpy()
         data, offsets = text_bytes(batch.column(1))
-        sizes, keys, owners = [], [], []
+        keys, owners = [], []
         for lo, hi in row_groups(offsets, 1 << 20):
             grams, places = ngram_sets(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], words)
             key, owner = band_keys(grams, places, percent)
-            sizes.append(np.diff(places))
             keys.append(key)
             owners.append(owner + lo)
         key, owner = np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
@@ -154,7 +163,7 @@ def _keyed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Itera
         order = np.argsort(owner, kind="stable")
         starts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(ids)))]).astype(np.int32)
         held = pa.ListArray.from_arrays(pa.array(starts), pa.array(key[order].view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)])), held], ["id", "size", "keys"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), held], ["id", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -262,7 +271,9 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     component.  An empty table gives an empty result.
     """
     named = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    keyed = written(named.mapInArrow(lambda b: _keyed(b, words, percent), "id bigint, size bigint, keys array<bigint>"), "keys")
+    # Two passes over the texts: keys are many, and go straight to where they meet instead of being stored first.
+    sized = written(named.mapInArrow(lambda b: _sized(b, words), "id bigint, size bigint"), "sizes")
+    keyed = named.mapInArrow(lambda b: _keyed(b, words, percent), "id bigint, keys array<bigint>")
     by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     holders = keyed.where("id is not null").select("id", F.explode("keys").alias("key"))
     possible = holders.select(F.min("id").over(by_key).alias("a"), F.col("id").alias("b"))
@@ -270,11 +281,11 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
 
     sets = named.join(groups, "id").mapInArrow(lambda b: _sets(b, words), "id bigint, group bigint, size bigint, grams binary")
     sets = written(sets.where("size > 0"), "sets")
-    sizes = written(sets.groupBy("group").agg(F.sum("size").alias("held")), "sizes")
+    held = written(sets.groupBy("group").agg(F.sum("size").alias("held")), "groups")
     # Dealt by group once, for the join and for the lists.
-    whole = sets.select("id", "group", "grams").join(sizes.where(F.col("held") <= TILE), "group").groupBy("group")
+    whole = sets.select("id", "group", "grams").join(held.where(F.col("held") <= TILE), "group").groupBy("group")
     within = written(whole.agg(F.collect_list(F.struct("id", "grams")).alias("members")).select("members").mapInArrow(lambda b: _in_groups(b, percent), "a bigint, b bigint"), "links")
-    sets = sets.join(sizes.where(F.col("held") > TILE).select("group"), "group", "left_semi")
+    sets = sets.join(held.where(F.col("held") > TILE).select("group"), "group", "left_semi")
     first = sets.where(F.col("id") == F.col("group")).groupBy("group").agg(F.min("grams").alias("first"))
     # Written, so that no aggregation stands between shuffle and join: Spark splits a crowded group only then.
     first = written(first, "first")
@@ -287,5 +298,5 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     open_ = open_.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     found = open_.join(everything, ["group", "band"]).select("loose", "all").mapInArrow(lambda b: _in_tiles(b, percent), "a bigint, b bigint")
     links = within.unionByName(found).unionByName(compared.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
-    joined = keyed.select("id", "size").join(components(links), "id", "left")
+    joined = sized.join(components(links), "id", "left")
     return joined.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
