@@ -123,7 +123,7 @@ class PieceEncoder:
             ends = np.cumsum([1 if "\udc80" <= c <= "\udcff" else len(c.encode()) for c in chars])
             broken = {int(e) - 1 for e, c in zip(ends, chars) if "\udc80" <= c <= "\udcff"}
         if not broken and not self.longest:
-            places = np.arange(len(data) + 1)
+            places = np.arange(len(data) + 1, dtype=np.int32)
             return data, places[:-1], places[1:]
         changes, at = [], 0
         for place in sorted({*np.flatnonzero(self.starts[data]).tolist(), *broken}):
@@ -167,7 +167,7 @@ class PieceEncoder:
         if not len(data):
             return b"", begins, ends
         if self.around:
-            edge, space = np.array([ends[-1] if self.last else begins[0]]), np.array([SPACE], np.uint8)
+            edge, space = np.array([ends[-1] if self.last else begins[0]], begins.dtype), np.array([SPACE], np.uint8)
             data, begins, ends = (np.concatenate(p if self.last else p[::-1]) for p in ((data, space), (begins, edge), (ends, edge)))
         if self.visible:
             wider = np.where(data == SPACE, len(SIGN), 1)
@@ -225,9 +225,9 @@ def encoded_texts(documents: DataFrame, model: bytes) -> DataFrame:
             for lo, hi in row_groups(offsets, SEGMENT):
                 found = [encoder.encode(data[a:b].tobytes()) for a, b in zip(offsets[lo:hi], offsets[lo + 1 : hi + 1])]
                 places = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(places, pa.array(np.concatenate(c), kind)) for c, kind in zip(zip(*found), (pa.int32(), pa.int64(), pa.int64()))]
+                lists = [pa.ListArray.from_arrays(places, pa.array(np.concatenate(c), kind)) for c, kind in zip(zip(*found), (pa.int32(),) * 3)]
                 decoded = pa.array([encoder.decode(ids) for ids, _, _ in found], pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], *lists, decoded], ["doc_id", "ids", "begins", "ends", "decoded"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, begins array<bigint>, ends array<bigint>, decoded string")
+    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, begins array<int>, ends array<int>, decoded string")
