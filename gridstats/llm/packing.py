@@ -4,9 +4,10 @@ Every piece of a document asks for tokens, for one document place and for
 attention cost (its length squared); a sequence has a capacity for each.
 Pieces are placed from the longest down, each into the open sequence that it
 fits best: the one with the least room left after it (``norm``), or whose room
-is most like what the piece asks for (``dot``).  Pieces are dealt at random
-into blocks that are packed independently; a block leaves about one sequence
-partly filled, a share that a block's size keeps small.
+is most like what the piece asks for (``dot``).  Pieces are dealt into blocks
+that are packed independently, at random or in the order of their rows; a
+block leaves about one sequence partly filled, a share that a block's size
+keeps small.
 """
 
 from __future__ import annotations
@@ -26,59 +27,48 @@ from gridstats.llm.tables import written
 from gridstats.llm.tokens import Encoder, Vocabulary
 
 
-def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int], weights: tuple[float, float, float] = (1, 1, 1), rule: str = "norm") -> np.ndarray:
+def best_fit(
+    lengths: np.ndarray,
+    capacities: tuple[int, int, int],
+    weights: tuple[float, float, float] = (1, 1, 1),
+    rule: str = "norm",
+    same: np.ndarray | None = None,
+) -> np.ndarray:
     """Sequence number of each piece, under (tokens, documents, attention cost).
 
-    Open sequences with equal room are interchangeable, so they are kept as
-    one class with a list of sequences, and pieces of equal length are placed
-    together.  Capacities that no sequence can exceed are left out.
+    All three kinds of room, each as a share of its capacity, take part in the
+    choice by their ``weights``.  Pieces with equal numbers in ``same`` never
+    meet in one sequence.
     """
-    tokens, documents, attention = capacities
-    used = [True, documents < tokens, attention < tokens**2]
-    full = np.array(capacities, np.float64)[used]
-    scale = np.array(weights, np.float64)[used] / full**2
+    full = np.array(capacities, np.float64)
+    needs = np.stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=np.float64)], axis=1)
+    if (needs > full).any():
+        raise ValueError(f"a piece of {lengths.max()} tokens fits into no sequence")
+    weight = np.array(weights, np.float64) / full**2
+    copies = np.bincount(same)[same] > 1 if same is not None and len(same) else np.zeros(len(lengths), bool)
+    homes: dict[int, list[int]] = {}
     out = np.empty(len(lengths), np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    room = np.zeros((0, len(full)))
-    held: list[np.ndarray] = []
-    opened = 0
-    sizes, starts = np.unique(-lengths[order], return_index=True)
-    for size, lo, hi in zip(-sizes, starts, [*starts[1:], len(order)]):
-        need = np.array([size, 1, float(size) ** 2])[used]
-        if (need > full).any():
-            raise ValueError(f"a piece of {size} tokens fits into no sequence")
-        while lo < hi:
-            fits = np.flatnonzero((room >= need).all(axis=1))
-            if len(fits):
-                if rule == "norm":
-                    best = fits[((room[fits] - need) ** 2 @ scale).argmin()]
-                else:
-                    best = fits[(room[fits] * need @ scale).argmax()]
-                state, bins = room[best], held[best]
-            else:
-                best, state, bins = -1, full, np.arange(0)
-            # With ``norm`` the sequence just used stays the best one as long as the next piece fits.
-            each = int((state // need).min()) if rule == "norm" else 1
-            if best < 0:
-                bins = np.arange(opened, opened - (lo - hi) // each)
-                opened += len(bins)
-            bins, rest = bins[: -((lo - hi) // each)], bins[-((lo - hi) // each) :]
-            take = min(hi - lo, each * len(bins))
-            out[order[lo : lo + take]] = np.repeat(bins, each)[:take]
-            lo += take
-            if best >= 0:
-                held[best] = rest
-            partly = take % each
-            whole = len(bins) - (partly > 0)
-            for after, own in ((state - each * need, bins[:whole]), (state - partly * need, bins[whole:])):
-                if len(own):
-                    same = np.flatnonzero((room == after).all(axis=1))
-                    if len(same):
-                        held[same[0]] = np.concatenate([held[same[0]], own])
-                    else:
-                        room, held = np.vstack([room, after]), [*held, own]
-            kept = [i for i, own in enumerate(held) if len(own)]
-            room, held = room[kept], [held[i] for i in kept]
+    room, names = np.empty((len(lengths), 3)), np.empty(len(lengths), np.int64)  # of the open sequences
+    is_open = opened = 0
+    for piece in np.argsort(-lengths, kind="stable"):
+        need = needs[piece]
+        left = room[:is_open] - need
+        fits = left.min(axis=1, initial=np.inf) >= 0
+        if copies[piece]:
+            fits &= ~np.isin(names[:is_open], homes.setdefault(same[piece], []))
+        if fits.any():
+            cost = np.square(left) @ weight if rule == "norm" else -(room[:is_open] @ (need * weight))
+            at = np.where(fits, cost, np.inf).argmin()
+        else:
+            at, is_open, opened = is_open, is_open + 1, opened + 1
+            room[at], names[at] = full, opened - 1
+        room[at] -= need
+        out[piece] = names[at]
+        if copies[piece]:
+            homes[same[piece]].append(names[at])
+        if room[at].min() == 0:  # full: the last open one takes its row
+            is_open -= 1
+            room[at], names[at] = room[is_open], names[is_open]
     return out
 
 
@@ -120,38 +110,52 @@ def pack_pieces(
     capacities: tuple[int, int, int] = (2048, 2048, 2048**2),
     weights: tuple[float, float, float] = (1, 1, 1),
     rule: str = "norm",
-    block_rows: int = 65_536,
+    block_rows: int = 16_384,
+    in_order: bool = False,
+    apart: tuple[str, ...] = (),
 ) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a packed sequence.
 
     ``pieces`` has a column ``length``, 1 or more, and is read twice: pass a
     written table.  Sequences obey every capacity and have no gaps.  Every row
-    is placed, repeated ones included; an empty table stays empty.
+    is placed, repeated ones included; an empty table stays empty.  With
+    ``in_order`` a block holds pieces that follow one another in the files, so
+    that it keeps the mix of an ordered table.  Pieces that are equal in the
+    columns ``apart`` never share a sequence.
     """
-    blocks = max(1, -(-pieces.count() // block_rows))
+
+    # Numbers left to a block: those in order have the numbers of its rows, others may hold some more rows than meant.
+    spread = block_rows if in_order else 1 << 32
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
-        bins = best_fit(lengths, capacities, weights, rule)
+        same = rows.groupby(list(apart), dropna=False).ngroup().to_numpy() if apart else None
+        bins = best_fit(lengths, capacities, weights, rule, same)
         order = np.argsort(bins, kind="stable")
         ends = np.cumsum(lengths[order])
         first = np.flatnonzero(np.diff(bins[order], prepend=-1))
         base = np.repeat(ends[first] - lengths[order][first], np.diff([*first, len(order)]))
         offset = np.empty(len(rows), np.int64)
         offset[order] = ends - lengths[order] - base
-        return rows.drop(columns="__block").assign(sequence_id=key[0] * (1 << 40) + bins, offset=offset)
+        return rows.drop(columns="__block").assign(sequence_id=key[0] * spread + bins, offset=offset)
 
     own = pieces.drop("sequence_id", "offset")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema), "sequence_id bigint, offset bigint"])
-    dealt = own.withColumn("__block", F.pmod(F.xxhash64(*own.columns), F.lit(blocks)))
-    return dealt.groupBy("__block").applyInPandas(place, schema)
+    if in_order:
+        block = F.floor(F.monotonically_increasing_id() / block_rows)
+    else:
+        block = F.pmod(F.xxhash64(*own.columns), F.lit(max(1, -(-pieces.count() // block_rows))))
+    return own.withColumn("__block", block).groupBy("__block").applyInPandas(place, schema)
 
 
-def packed_documents(documents: DataFrame, vocabulary: Vocabulary, longest: int = 2048) -> DataFrame:
+def packed_documents(documents: DataFrame, vocabulary: Vocabulary, longest: int = 2048, mixed: bool = False) -> DataFrame:
     """Every document's token pieces packed into as few sequences of ``longest`` tokens as best fit finds.
 
     A null or empty text is one piece with the closing id alone; repeated rows
-    are packed like any other, and an empty table gives an empty result.
+    are packed like any other, and an empty table gives an empty result.  With
+    ``mixed`` the order of ``documents`` is a mix that packing keeps, block by
+    block, and a text that the mix repeats comes once in a sequence at most.
     """
     pieces = written(token_pieces(documents, vocabulary, longest), "pieces")
-    return pack_pieces(pieces, (longest, longest, longest**2))
+    apart = ("doc_id", "piece", "length", "ids_crc32") if mixed else ()
+    return pack_pieces(pieces, (longest, longest, longest**2), in_order=mixed, apart=apart)

@@ -70,6 +70,34 @@ def test_every_capacity_holds(rule):
         assert len(used[0]) <= 1.25 * max(u.sum() / c for u, c in zip(used, capacities)) + 1
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_every_kind_of_room_takes_part_in_the_choice(rule):
+    # The last piece meets 80 tokens in one piece, with less attention left, or 90 in two, with fewer tokens left.
+    lengths, capacities = np.array([80, 45, 45, 10]), (100, 10, 10_000)
+    by_tokens, by_attention = (packing.best_fit(lengths, capacities, w, rule)[-1] for w in ((1, 0, 0), (0, 0, 1)))
+    assert (by_tokens, by_attention) == ((1, 0) if rule == "norm" else (0, 1))
+
+
+def test_copies_never_share_a_sequence():
+    same = np.repeat(np.arange(300), np.arange(300) % 7 + 1)
+    lengths = np.random.default_rng(2).integers(1, 700, 300)[same]
+    bins = packing.best_fit(lengths, (2048, 2048, 2048**2), same=same)
+    assert len(set(zip(bins, same))) == len(same) and np.bincount(bins, lengths).max() <= 2048
+    assert bins.max() + 1 <= lengths.sum() / 2048 * 1.05
+    assert packing.best_fit(np.full(5, 3), (2048, 2048, 2048**2), same=np.zeros(5, int)).tolist() == [0, 1, 2, 3, 4]
+
+
+def test_packing_keeps_the_order_of_a_mix(spark, tmp_path):
+    # Two sources take turns; the second has only nine texts, which come again and again.
+    mix = spark.range(0, 4000, 1, 2).selectExpr("if(id % 2 = 0, id, id % 18) as doc_id", "0 as piece", "100 + doc_id % 9 as length", "id as place")
+    mix.write.parquet(str(tmp_path / "pieces"))
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    rows = packing.pack_pieces(pieces, block_rows=500, in_order=True, apart=("doc_id", "piece")).toPandas()
+    assert len(rows) == 4000 and not rows.duplicated(["sequence_id", "doc_id"]).any()
+    blocks = rows.groupby(rows["sequence_id"] // 500)["place"]
+    assert (blocks.max() - blocks.min() == blocks.size() - 1).all()
+
+
 def test_edited_counts_equal_counting_anew(spark, ranks):
     encoder, rng = tokens.Encoder(ranks), random.Random(1)
     parts = ["a", " ", "  ", "'s", "'", "\n", "12", "!", "é ", "word more", " x"]
@@ -149,6 +177,24 @@ def test_languages_of_held_out_documents(spark):
     assert language.document_languages(table.limit(0)).count() == 0
 
 
+def test_languages_never_learned_are_rejected(spark):
+    table = read(spark, data_dir("sf0.1"), "documents")
+    model = language.learn_languages(table)
+    foreign = [
+        "Lapset menivät aamulla kouluun ja palasivat kotiin vasta illalla, kun aurinko oli jo laskenut metsän taakse.",
+        "Dzieci poszły rano do szkoły i wróciły do domu dopiero wieczorem, kiedy słońce zaszło już za lasem.",
+        "Çocuklar sabah okula gittiler ve ancak akşam güneş ormanın arkasında battıktan sonra eve döndüler.",
+    ]
+    known = [
+        "The children went to school in the morning and only came home when the sun had already set behind the forest.",
+        "Die Kinder gingen morgens zur Schule und kamen erst nach Hause, als die Sonne schon untergegangen war.",
+    ]
+    found = language.predict_languages(documents(spark, foreign + known), model).collect()
+    assert {r.doc_id: r.lang_accepted for r in found} == {0: False, 1: False, 2: False, 3: True, 4: True}
+    clean = language.predict_languages(table.where(samples.held_out()), model).agg(F.avg(F.col("lang_accepted").cast("int"))).first()[0]
+    assert clean >= 0.99
+
+
 def test_labels_found_only_in_long_texts_are_learned(spark):
     rows = [(i, "short words " * 3, "a") for i in range(40)] + [(i, "långa ord " * 3000, "b") for i in range(40, 80)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
