@@ -3,8 +3,8 @@
 A text is a vector of hashed letter trigrams, weighted by TF-IDF and scaled to
 length one.  Every language has several centroids, found by clustering its
 texts, since one average blurs different kinds of text.  A text gets the
-language of the centroid nearest by cosine; one that is far from all of them,
-compared with the texts learned from, is rejected.
+language of the centroid nearest by cosine; one that is far from it, compared
+with the texts that its language was learned from, is rejected.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from gridstats.llm.textbytes import row_groups, sliced, text_bytes
 SIZE = 4096  # hashed trigrams
 SEGMENT = 1 << 20  # bytes counted at once
 JUDGED = 50  # trigrams from which on a text can be rejected
+FAR, PART = 0.01, 1 / 3  # a text is far with less than this part of the similarity that all but these texts have
 
 # Bytes as the trigrams see them: ASCII letters in lower case, parts of other letters as they are, the rest as a gap.
 _SEEN = np.arange(256, dtype=np.uint32)
@@ -56,7 +57,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     idf: np.ndarray
     centroids: np.ndarray
-    floor: float  # texts less similar than this to every centroid are rejected, unless too short to judge
+    floors: np.ndarray  # of each centroid: less similar texts are rejected, unless too short to judge
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Centroid and cosine of the nearest one for every row of trigram counts."""
@@ -82,7 +83,7 @@ def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, see
         found += np.count_nonzero(part, axis=0)
         grams[lo : lo + 500] = part.sum(axis=1)
     idf = np.log((1 + len(texts)) / (1 + found)).astype(np.float32) + 1
-    rng, names, centres, farthest = np.random.default_rng(seed), [], [np.zeros((0, SIZE), np.float32)], []
+    rng, names, centres, floors = np.random.default_rng(seed), [], [np.zeros((0, SIZE), np.float32)], []
     # One language at a time: its matrix is the largest thing the driver holds.
     for language in sorted({name for name, n in zip(languages, grams) if n}):
         rows = [i for i, name in enumerate(languages) if name == language and grams[i]]
@@ -93,9 +94,10 @@ def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, see
         own = _clusters(x, clusters, rng)
         names += [language] * len(own)
         centres.append(own)
-        farthest += (x @ own.T).max(axis=1)[grams[rows] >= JUDGED].tolist()
-    # Half of what the farthest text learned from has: foreign text shares next to no trigrams.
-    return LanguageModel(names, idf, np.concatenate(centres).astype(np.float32), min(farthest, default=0.0) / 2)
+        # A quantile, so that a few odd or mislabelled texts do not open a language to all others.
+        nearest = (x @ own.T).max(axis=1)[grams[rows] >= JUDGED]
+        floors += [PART * float(np.quantile(nearest, FAR)) if len(nearest) else 0.0] * len(own)
+    return LanguageModel(names, idf, np.concatenate(centres).astype(np.float32), np.array(floors))
 
 
 def learn_languages(documents: DataFrame, per_language: int = 2000, max_bytes: int = 40_000_000) -> LanguageModel:
@@ -116,7 +118,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            names, scores, short = [], [], []
+            names, scores, kept = [], [], []
             for first, last in row_groups(offsets, SEGMENT):
                 for lo in range(first, last, 512):
                     hi = min(last, lo + 512)
@@ -124,15 +126,15 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     best, cosine = model.nearest(counts) if model.languages else ([None] * (hi - lo), np.zeros(hi - lo))
                     names += [model.languages[b] if b is not None else "und" for b in best]
                     scores.append(cosine)
-                    short.append(counts.sum(axis=1) < JUDGED)
+                    kept.append((counts.sum(axis=1) < JUDGED) | (cosine >= model.floors[best] if model.languages else False))
             letters = np.array(batch.column("__letters").to_pylist(), bool)
             score = np.where(letters, np.concatenate(scores) if scores else np.zeros(0), 0.0).astype(np.float64)
-            near = (score >= model.floor) | (np.concatenate(short) if short else np.zeros(0, bool))
+            near = np.concatenate(kept) if kept else np.zeros(0, bool)
             accepted = letters & near & bool(model.languages)
             name = [n if has else "und" for n, has in zip(names, letters)]
             found = {"lang_pred": pa.array(name, pa.string()), "lang_score": pa.array(score), "lang_accepted": pa.array(accepted)}
-            kept = {c: batch.column(c) for c in batch.schema.names if c != "__letters"}
-            yield pa.RecordBatch.from_pydict({**kept, **found})
+            given = {c: batch.column(c) for c in batch.schema.names if c != "__letters"}
+            yield pa.RecordBatch.from_pydict({**given, **found})
 
     own = documents.drop("lang_pred", "lang_score", "lang_accepted")
     marked = own.withColumn("__letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))

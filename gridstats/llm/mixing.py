@@ -116,10 +116,11 @@ def mix_sources(
     schedule is kept in pieces of ``period`` blocks of a source.  Rows of a null source form a source of their own;
     a source missing from ``weights`` is an error.  ``identity`` names columns
     that tell rows apart; repeated rows are rows like any other, and an empty
-    table gives an empty result.  The list of sources is held on the driver,
-    which also works out the schedule, one block after the other.
+    table gives an empty result.  Columns of ``rows`` named like the three added
+    ones are replaced.  The list of sources is held on the driver, which also
+    works out the schedule, one block after the other.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.drop("mix_position", "mix_epoch", "mix_length")
     counts = {r[0]: r[1] for r in rows.groupBy(source).count().collect()}
     wanted = weights(counts) if callable(weights) else weights
     numbers = {s: i for i, s in enumerate(counts)}
