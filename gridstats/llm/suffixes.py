@@ -322,7 +322,7 @@ def without_repeats(documents: DataFrame, length: int = 50, keep_text: bool = Tr
     """
     own = documents.drop("n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "id", "text_key", "ranges")
     marked = own.withColumn("id", F.col("doc_id").cast("bigint")).withColumn("text_key", F.hash("text").cast("bigint"))
-    found = _removed_ranges(marked.select("id", "text_key", "text"), length, array_bytes)
+    found = written(_removed_ranges(marked.select("id", "text_key", "text"), length, array_bytes), "ranges")
     ranges = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema), "n_bytes bigint, n_removed bigint, n_spans bigint", "kept_text string" if keep_text else "kept_sha256 string"]
     return marked.join(ranges, ["id", "text_key"], "left").mapInArrow(lambda b: _cut(b, keep_text), ", ".join(schema))

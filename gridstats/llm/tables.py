@@ -3,6 +3,8 @@
 Intermediate tables go to a fresh folder under the session's shared work
 folder, so a lost executor never loses them and nothing before them is
 computed twice.  They stay there as long as results may be read from them.
+The shuffle files that a table was made from are not needed once it is stored
+and go at once, so a job of several steps holds those of one step at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.session import new_run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -20,5 +24,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder of the shared work folder and read back."""
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        # Only here: a plan that runs more than once still needs its shuffle files.
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
