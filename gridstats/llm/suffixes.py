@@ -267,7 +267,8 @@ def _removed_ranges(documents: DataFrame, length: int, array_bytes: int) -> Data
     known = F.col("span").isNull() | (F.col("first") < F.col("id"))
     crowded = (F.sum(F.when(~known, F.col("size"))).over(owner) > array_bytes).alias("crowded")
     seen = seen.where(known | F.col("differ")).select("id", "text_key", "start", "size", "owner", known.alias("known"), crowded)
-    seen = written(seen, "spans")
+    # Larger batches: a passage that many texts of a batch share leaves its task once.
+    seen = written(seen, "spans", batch_bytes=1 << 24)
     whole = seen.where("known").select("id", "text_key", "start", (F.col("start") + F.col("size")).alias("end"))
 
     open_ = seen.where("not known")
