@@ -5,6 +5,8 @@
 * :func:`forecast_intensity` - carbon intensity by zone, season and hour, set beside what was measured.
 * :func:`estimation_accuracy` - how far estimates lay from the values measured later.
 * :func:`yearly_stats_history` - how the yearly figures read after every month of landings.
+* :func:`load_shifting` - what a movable load gains between every two countries.
+* :func:`unusual_readings` - readings that do not fit the days around them.
 
 The windows run over the distinct hours of one zone, a number bounded by the
 time covered, never over landed rows.
@@ -12,10 +14,12 @@ time covered, never over landed rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridstats.functions.measures import mean_from_parts, rest_sql, units_sql
+from gridstats.functions.measures import exact_mean, mean_from_parts, rest_sql, units_sql
 from gridstats.functions.timeparse import hour_number, on_full_hour, parse_reading_time, year_month_label, year_of
 from gridstats.operators.latest import latest_per_key
 from gridstats.plans.curation import CURRENT_KEY, VERSION_ORDER, zones_table
@@ -179,3 +183,65 @@ def yearly_stats_history(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def run_yearly_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_stats_history(readings_table(spark, tables_dir), zones_table(spark, tables_dir))
+
+
+def load_shifting(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """What a load gains by running in the cleaner of two countries at every hour, for every two countries.
+
+    A country's intensity at a time is the mean over its zones, as listed in
+    ``zones``.  Readings are reduced to one row per country and time before
+    countries meet, and each pair is summed up where it is formed.
+    """
+    current = current_values(readings, "co2_intensity_direct").where("co2_intensity_direct IS NOT NULL")
+    by_country = current.join(zones.select("zone_id", "country"), "zone_id").groupBy("country", "ts").agg(exact_mean("co2_intensity_direct").alias("co2"))
+    a, b = (by_country.select("ts", F.col("country").alias(f"country_{side}"), F.col("co2").alias(side)) for side in "ab")
+    return (
+        a.join(b, "ts")
+        .where("country_a < country_b")
+        .groupBy("country_a", "country_b")
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.avg("a").alias("co2_avg_a"),
+            F.avg("b").alias("co2_avg_b"),
+            F.avg(F.least("a", "b")).alias("shifted_avg"),
+            F.count_if(F.round("a", 6) < F.round("b", 6)).alias("a_cleaner_hours"),
+        )
+    )
+
+
+def run_load_shifting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_shifting(readings_table(spark, tables_dir), zones_table(spark, tables_dir))
+
+
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is worked out once however often ``result`` uses it."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _median(values: Column) -> Column:
+    """Median of an array column."""
+    middle = lambda s: (F.element_at(s, ((F.size(s) + 1) / 2).cast("int")) + F.element_at(s, (F.size(s) / 2).cast("int") + 1)) / 2
+    return _with(F.sort_array(values), middle)
+
+
+def unusual_readings(readings: DataFrame, reach: int = 72, factor: float = 4.5, fewest: int = 24) -> DataFrame:
+    """Current values far from the median of the ``reach`` hours before and after them.
+
+    Far means by more than ``factor`` times the median distance from that
+    median, which a few wrong values do not move.  Values with fewer than
+    ``fewest`` values around them, their own included, are not judged.
+    """
+    metrics = {"co2_intensity": "co2_intensity_direct", "cfe_pct": "cfe_pct"}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(source).alias("value")) for name, source in metrics.items()]))
+    values = current_values(readings, *metrics.values()).select("zone_id", "ts", each.alias("v")).select("zone_id", "ts", "v.*").where("value IS NOT NULL")
+    seconds = hour_number("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    near = Window.partitionBy("zone_id", "metric").orderBy("at").rangeBetween(-reach * 3600, reach * 3600)
+    around = values.withColumn("at", seconds).withColumn("around", F.collect_list("value").over(near)).where(F.size("around") >= fewest)
+    spread = _with(F.col("usual"), lambda usual: _median(F.transform("around", lambda x: F.abs(x - usual))))
+    judged = around.withColumn("usual", _median(F.col("around"))).withColumn("spread", spread)
+    far = F.round(F.abs(F.col("value") - F.col("usual")), 6) > F.round(F.lit(factor) * F.col("spread"), 6)
+    return judged.where(far).select("zone_id", "ts", "metric", "value", "usual", "spread")
+
+
+def run_unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual_readings(readings_table(spark, tables_dir))

@@ -196,3 +196,43 @@ def run_filter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         points_table(spark, tables_dir), "query1_rdd", ["Year", "CO2_int_avg", "CFE_%_avg"], tag_filter={"Country": ["Valtoria", "Norrheim"]}
     )
     return flatten_tags(chosen)
+
+
+def current_points(points: DataFrame) -> DataFrame:
+    """``points`` without repeated ones and without results that were published again later.
+
+    The points of one measurement, time and tags form a result.  One that
+    names a year or month is outdated when a result of the same measurement,
+    tags and period has a later time.  Timings name no period and all stay.
+    Points without tags and points with an empty set of tags count as alike.
+    """
+    entries = F.array_sort(F.map_entries(F.coalesce("tags", F.expr("CAST(map() AS MAP<STRING, STRING>)"))))
+    columns = [c for c in points.columns if c != "tags"]
+    distinct = points.select(*columns, entries.alias("entries")).distinct()
+    period = {"year": ("Year", "value_long"), "month": ("Year_Month", "value_string")}
+    results = pivot_points(distinct, ["measurement", "entries", "ts"], period)
+    # Results without a period stand for themselves, so their own time keeps them apart.
+    alone = F.when(F.col("year").isNull() & F.col("month").isNull(), F.col("ts")).alias("alone")
+    last = results.groupBy("measurement", "entries", "year", "month", alone).agg(F.max("ts").alias("ts"))
+    kept = distinct.join(last.select("measurement", "entries", "ts"), ["measurement", "entries", "ts"], "left_semi")
+    return kept.withColumn("tags", F.map_from_entries("entries")).select(*points.columns)
+
+
+def prune_points(spark: SparkSession, points_path: str) -> DataFrame:
+    """Leave only the :func:`current_points` in the stored table; returns them with their tags as columns.
+
+    They are written beside the table first, so it is never read while its
+    partitions are replaced.  Every measurement keeps its latest results, so
+    every partition is replaced.
+    """
+    kept = f"{new_run_folder(spark, 'prune_points')}/kept"
+    current_points(read_points(spark, points_path)).write.parquet(kept)
+    write_points(read_points(spark, kept), points_path)
+    return flatten_tags(read_points(spark, points_path)).drop("tag_count")
+
+
+def run_prune_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prune a copy of the stored points."""
+    path = f"{new_run_folder(spark, 'points')}/points"
+    write_points(points_table(spark, tables_dir), path)
+    return prune_points(spark, path)
