@@ -37,6 +37,8 @@ from gridstats.llm.tables import written
 from gridstats.llm.textbytes import BASE, BYTE_NUMBERS, mixed, range_hashes, row_groups, sliced, text_bytes
 
 TILE = 1 << 18  # n-grams on either side of a tile, about
+TOGETHER = 16  # lists of about TILE n-grams that a task holds at once while it joins them
+BITS = 1 << 29  # of all bitmaps on one side of a tile, at most
 
 # Words are compared with ASCII letters in lower case.
 _LETTERS = BYTE_NUMBERS.copy()
@@ -197,15 +199,41 @@ def _against_first(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 
 def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
     """For every set a bitmap in which each n-gram turns one bit over."""
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    turned = np.bincount(row * bits + (np.concatenate(sets) % np.uint64(bits)).astype(np.int64), minlength=len(sets) * bits) & 1
-    return np.packbits(turned.astype(np.uint8).reshape(len(sets), bits), axis=1).view(np.uint64)
+    out, step = [], max(1, (1 << 22) // bits)  # counts take 64 times the room of bits, so only some sets are counted at a time
+    for lo in range(0, len(sets), step):
+        some = sets[lo : lo + step]
+        row = np.repeat(np.arange(len(some)), [len(s) for s in some])
+        turned = np.bincount(row * bits + (np.concatenate(some) % np.uint64(bits)).astype(np.int64), minlength=len(some) * bits) & 1
+        out.append(np.packbits(turned.astype(np.uint8).reshape(len(some), bits), axis=1).view(np.uint64))
+    return np.concatenate(out)
+
+
+def _first_equal(sets: list[np.ndarray]) -> np.ndarray:
+    """For every set the place of the first one equal to it."""
+    first: dict[bytes, int] = {}
+    return np.array([first.setdefault(s.tobytes(), i) for i, s in enumerate(sets)])
 
 
 def tile_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between two lists of sets that join everything that links between them join, without those that join nothing new."""
+    """Links between two lists of sets that join everything that links between them join, without those that join nothing new.
+
+    Of equal sets one is compared; the others link to what it links to.
+    """
+    firsts = _first_equal(left), _first_equal(right)
+    places = [np.unique(first) for first in firsts]
+    found = _different_links([left[i] for i in places[0]], [right[j] for j in places[1]], percent)
+    links = [(int(places[0][i]), int(places[1][j])) for i, j in found]
+    partner = dict(links), {j: i for i, j in links}
+    copies = [[(i, int(first)) for i, first in enumerate(side) if i != first and first in known] for side, known in zip(firsts, partner)]
+    return links + [(i, partner[0][first]) for i, first in copies[0]] + [(partner[1][first], j) for j, first in copies[1]]
+
+
+def _different_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """:func:`tile_links` of lists that hold no set twice."""
     a, b = np.array([len(s) for s in left]), np.array([len(s) for s in right])
-    bits = max(256, 1 << int(max(a.max(), b.max()) - 1).bit_length())
+    # Fewer bits let more pairs pass to the exact comparison, never fewer.
+    room = 1 << (BITS // max(len(left), len(right))).bit_length() - 1
+    bits = max(256, min(room, 1 << int(max(a.max(), b.max()) - 1).bit_length()))
     of_left, of_right = _bitmaps(left, bits), _bitmaps(right, bits)
     part = np.arange(len(left) + len(right))  # what is joined so far
     links = []
@@ -213,7 +241,8 @@ def tile_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) ->
         # Each bit in which two bitmaps differ is an n-gram that only one of them has.
         differ = np.bitwise_count(of_right ^ own).sum(axis=1, dtype=np.int64)
         both = a[i] + b
-        for j in np.flatnonzero((both - differ) * (100 + percent) >= 2 * percent * both):
+        apart = part[len(left) :] != part[i]
+        for j in np.flatnonzero(apart & ((both - differ) * (100 + percent) >= 2 * percent * both)):
             if part[i] != part[len(left) + j] and _linked(left[i], right[j], percent):
                 links.append((i, int(j)))
                 part[part == part[len(left) + j]] = part[i]
@@ -250,12 +279,18 @@ def _in_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _tiles(sets: DataFrame, percent: int, name: str) -> DataFrame:
-    """Sets of a group and a size band in lists of about TILE n-grams."""
+def _banded(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sets with their size band, and how many lists of about TILE n-grams each band of a group makes."""
     banded = sets.withColumn("band", F.floor(F.log("size") / float(np.log(100 / percent))))
-    lists = banded.groupBy("group", "band").agg(F.ceil(F.sum("size") / TILE).alias("lists"))
+    return banded, banded.groupBy("group", "band").agg(F.ceil(F.sum("size") / TILE).alias("lists"))
+
+
+def _tiles(sets: DataFrame, percent: int, name: str) -> DataFrame:
+    """Sets of a group and a size band in lists of about TILE n-grams, TOGETHER lists to a bundle."""
+    banded, lists = _banded(sets, percent)
     dealt = banded.join(lists, ["group", "band"]).withColumn("list", F.pmod(F.xxhash64("id", "grams"), F.col("lists")))
-    return dealt.groupBy("group", "band", "list").agg(F.collect_list(F.struct("id", "grams")).alias(name)).drop("list")
+    packed = dealt.groupBy("group", "band", "list").agg(F.collect_list(F.struct("id", "grams")).alias(name))
+    return packed.withColumn("bundle", F.floor(F.col("list") / TOGETHER)).drop("list")
 
 
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -293,10 +328,15 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     compared = written(compared, "compared")
     loose = compared.where("not linked").select("id", "group").distinct()
     # Whole groups that hang together by their first text need no more.
-    everything = _tiles(sets.join(loose.select("group").distinct(), "group", "left_semi"), percent, "all")
-    open_ = _tiles(sets.join(loose, ["id", "group"], "left_semi"), percent, "loose")
+    unsettled = sets.join(loose.select("group").distinct(), "group", "left_semi")
+    everything = _tiles(unsettled, percent, "all")
+    open_ = _tiles(sets.join(loose, ["id", "group"], "left_semi"), percent, "loose").drop("bundle")
     open_ = open_.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    found = open_.join(everything, ["group", "band"]).select("loose", "all").mapInArrow(lambda b: _in_tiles(b, percent), "a bigint, b bigint")
+    # A join holds all rows of a key that one side has, so a crowded band is met bundle by bundle.
+    crowded = _banded(unsettled, percent)[1].where(F.col("lists") > TOGETHER).select("group", "band", F.ceil(F.col("lists") / TOGETHER).alias("bundles"))
+    last = F.coalesce("bundles", F.lit(1)).cast("bigint") - 1
+    open_ = open_.join(F.broadcast(crowded), ["group", "band"], "left").withColumn("bundle", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    found = open_.join(everything.hint("merge"), ["group", "band", "bundle"]).select("loose", "all").mapInArrow(lambda b: _in_tiles(b, percent), "a bigint, b bigint")
     links = within.unionByName(found).unionByName(compared.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
     joined = sized.join(components(links), "id", "left")
     return joined.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

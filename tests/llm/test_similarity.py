@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -183,3 +184,22 @@ def test_copies_beside_a_text_without_an_id_stay_linked(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
     found = {(r["doc_id"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
     assert found == {(None, None), (5, 5), (9, 5), (12, 12)}
+
+
+def test_tiles_of_short_texts_and_a_long_one_need_little_memory():
+    short = [np.arange(i, i + 5, dtype=np.uint64) for i in range(0, 20000, 10)]
+    sets = [np.arange(10**6, 10**6 + 60000, dtype=np.uint64), *short, *[short[0]] * 3000]
+    tracemalloc.start()
+    links = jaccard.tile_links(sets, sets, 80)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 300e6
+    assert {i for i, j in links if np.array_equal(sets[j], short[0])} == {1, *range(2001, 5001)}
+
+
+def test_a_crowded_group_is_compared_bundle_by_bundle(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 100)
+    monkeypatch.setattr(jaccard, "TOGETHER", 2)
+    texts = made_up_texts()
+    got = jaccard.similar_documents(spark.createDataFrame(rows_of_texts(texts), SCHEMA), 3, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts, 3, 80)
