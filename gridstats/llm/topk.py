@@ -97,7 +97,8 @@ def highest_products(table: DataFrame, k: int = 5, every: int = 50, scale: int =
 
         packed = in_lists(asking, [], F.lit(query_lists), "queries", ("cutoff",))
         met = packed.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(numbers - 1).cast("bigint"))))
-        pairs = met.join(among, "lane").select("queries", "rows").mapInArrow(found, "query_id bigint, vec_id bigint, score bigint")
+        # Every list of rows takes a copy of all queries. Spark expects far less, and would gather the copies on the driver to broadcast them.
+        pairs = met.join(among.hint("merge"), "lane").select("queries", "rows").mapInArrow(found, "query_id bigint, vec_id bigint, score bigint")
         place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         items = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return items.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)

@@ -79,3 +79,10 @@ def test_few_or_no_vectors(spark):
     assert [(r.query_id, r.vec_id) for r in highest_products(few).orderBy("query_id", "rank").collect()] == [(0, 100), (0, 7), (100, 0), (100, 7)]
     for empty in (few.limit(0), table(spark, ODD[:4])):
         assert nearest_vectors(empty).count() == 0 and highest_products(empty).count() == 0
+
+
+def test_copies_of_the_queries_are_not_gathered_for_a_broadcast(spark):
+    found = highest_products(table(spark, [(i, x.tolist()) for i, x in enumerate(vectors(300))]), k=5, every=50)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "SortMergeJoin [lane" in plan
