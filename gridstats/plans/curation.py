@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.timeparse import hours_in_month, parse_reading_time, year_month_label, year_of
 from gridstats.operators.gaps import missing_hour_runs
 from gridstats.operators.latest import latest_per_key, upsert
-from gridstats.operators.summaries import summarize
+from gridstats.operators.summaries import REPORT_MEASURES, summarize
 from gridstats.plans.reports import DEFAULT_COUNTRY, readings_table
 from gridstats.schema import CURRENT_READINGS, READINGS
 from gridstats.session import new_run_folder
@@ -110,6 +110,12 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(current_candidates(readings), CURRENT_KEY, VERSION_ORDER)
 
 
+def current_values(readings: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the current reading of every zone-hour; no other column is read or shuffled."""
+    timed = readings.select("zone_id", parse_reading_time("datetime_utc").alias("ts"), *VERSION_ORDER, *columns)
+    return latest_per_key(timed.where("ts IS NOT NULL"), CURRENT_KEY, VERSION_ORDER).select(*CURRENT_KEY, *columns)
+
+
 def with_current_partitions(current: DataFrame, buckets: int = ZONE_BUCKETS) -> DataFrame:
     return current.withColumn("zone_bucket", F.pmod(F.xxhash64("zone_id"), F.lit(buckets)).cast("int")).withColumn(
         "ts_year", F.year("ts")
@@ -237,15 +243,15 @@ def run_country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     return country_name_variants(readings_table(spark, tables_dir), zones_table(spark, tables_dir))
 
 
-def canonical_current(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Current readings with ``country`` replaced by the catalogue country of the zone (null when unlisted)."""
-    current = latest_readings(readings).drop("country")
+def canonical_current(readings: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the current readings with the catalogue country of the zone as ``country`` (null when unlisted)."""
+    current = current_values(readings, *columns)
     return current.join(zones.select("zone_id", "country"), "zone_id", "left")
 
 
 def curated_yearly_stats(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Yearly statistics per canonical country over current readings only."""
-    current = canonical_current(readings, zones).withColumn("year", year_of("ts"))
+    current = canonical_current(readings, zones, *REPORT_MEASURES.values()).withColumn("year", year_of("ts"))
     stats = summarize(current, ["year", "country"], count_as="readings")
     return stats.orderBy("country", "year")
 
@@ -262,7 +268,7 @@ def curated_monthly_trend(readings: DataFrame, zones: DataFrame, country: str =
     """
     listed = zones.where(F.col("country") == F.lit(country)).select("zone_id")
     mine = readings.join(listed, "zone_id", "left_semi")
-    current = latest_readings(mine).withColumn("year_month", year_month_label("ts"))
+    current = current_values(mine, *REPORT_MEASURES.values()).withColumn("year_month", year_month_label("ts"))
     stats = summarize(current, ["year_month"], stats=("avg",), count_as="readings")
     return stats.select("year_month", "readings", "co2_intensity_avg", "cfe_pct_avg").orderBy("year_month")
 
@@ -273,7 +279,7 @@ def run_curated_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def estimated_share(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Share of estimated current readings per canonical country and year (unknown flags left out)."""
-    current = canonical_current(readings, zones).withColumn("year", year_of("ts"))
+    current = canonical_current(readings, zones, "is_estimated").withColumn("year", year_of("ts"))
     counts = current.groupBy("country", "year").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("is_estimated"), 1)).alias("estimated"),

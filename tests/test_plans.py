@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from gridstats.plans import reports, sql_reports
+from gridstats.plans import curation, reports, sql_reports
 from gridstats.plans.reports import readings_table
 from tests.helpers import data_dir
 
@@ -56,3 +56,8 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path, capsys):
     merged = current.join(fresh.select(*curation.CURRENT_PARTITIONS).distinct(), curation.CURRENT_PARTITIONS, "left_semi")
     text = formatted(merged, capsys)
     assert "dynamicpruningexpression(zone_bucket" in text and "dynamicpruningexpression(ts_year" in text
+
+
+def test_curated_statistics_move_only_the_columns_they_need(spark, capsys):
+    readings, zones = readings_table(spark, data_dir("sf0.001")), curation.zones_table(spark, data_dir("sf0.001"))
+    assert "ReadSchema: struct<datetime_utc:string,zone_id:string,co2_intensity_direct:double,cfe_pct:double,source_file:string,line_no:bigint,ingested_at:timestamp_ntz>" in formatted(curation.curated_yearly_stats(readings, zones), capsys)
