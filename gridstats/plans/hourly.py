@@ -14,26 +14,22 @@ time covered, never over landed rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats.functions.measures import exact_mean, mean_from_parts, rest_sql, units_sql
 from gridstats.functions.timeparse import hour_number, on_full_hour, parse_reading_time, year_month_label, year_of
 from gridstats.operators.latest import latest_per_key
-from gridstats.plans.curation import CURRENT_KEY, VERSION_ORDER, zones_table
+from gridstats.operators.summaries import REPORT_MEASURES
+from gridstats.plans.curation import CURRENT_KEY, VERSION_ORDER, current_values, zones_table
 from gridstats.plans.reports import readings_table
 
 MEASURES = {"co2": "co2_intensity_direct", "cfe": "cfe_pct"}
 
 
-def current_values(readings: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the current reading of every zone-hour; no other column is read or shuffled."""
-    timed = readings.select("zone_id", parse_reading_time("datetime_utc").alias("ts"), *VERSION_ORDER, *columns)
-    return latest_per_key(timed.where("ts IS NOT NULL"), CURRENT_KEY, VERSION_ORDER).select(*CURRENT_KEY, *columns)
-
-
 def complete_hourly_series(readings: DataFrame, max_gap: int = 6) -> DataFrame:
     """Hourly series per zone with gaps of up to ``max_gap`` hours filled on a straight line.
 
@@ -213,15 +209,37 @@ def run_load_shifting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_shifting(readings_table(spark, tables_dir), zones_table(spark, tables_dir))
 
 
-def _with(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result`` of ``value``, which is worked out once however often ``result`` uses it."""
-    return F.transform(F.array(value), result)[0]
-
-
-def _median(values: Column) -> Column:
-    """Median of an array column."""
-    middle = lambda s: (F.element_at(s, ((F.size(s) + 1) / 2).cast("int")) + F.element_at(s, (F.size(s) / 2).cast("int") + 1)) / 2
-    return _with(F.sort_array(values), middle)
+def medians_around(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Medians of the ``size`` values from each place ``first`` on, and the median distances of these values from them."""
+    usual, spread = np.empty(len(first)), np.empty(len(first))
+    for n in np.unique(size):
+        places = np.flatnonzero(size == n)
+        for some in np.array_split(places, -(-len(places) * n // (1 << 20))):
+            near = np.sort(values[first[some, None] + np.arange(n)], axis=1)
+            ranks = (n - 1) // 2, n // 2  # the two middle ones
+            middle = (near[:, ranks[0]] + near[:, ranks[1]]) / 2
+            usual[some], m = middle, middle[:, None]
+            # In sorted values those nearest to the median stand together, so the next distance is that of the closest such run.
+            runs = [np.fmin.reduce(np.maximum(m - near[:, : n - k], near[:, k:] - m), axis=1) for k in ranks]
+            spread[some] = (runs[0] + runs[1]) / 2
+    return usual, spread
+
+
+def _far_values(rows: pa.Table, reach: int, factor: float, fewest: int) -> pa.Table:
+    """The own values of a zone's span of time that lie far from the median around them."""
+    found = []
+    for metric, source in REPORT_MEASURES.items():
+        known = rows.filter(pc.is_valid(rows[source])).sort_by("at")
+        at, values = known["at"].to_numpy(), known[source].to_numpy()
+        first = np.searchsorted(at, at - reach)
+        size = np.searchsorted(at, at + reach, side="right") - first
+        judged = np.flatnonzero(known["own"].to_numpy() & (size >= fewest))
+        usual, spread = medians_around(values, first[judged], size[judged])
+        far = ~(np.abs(values[judged] - usual) <= factor * spread)
+        part = known.take(judged[far])
+        columns = [part["zone_id"], part["ts"], pa.array([metric] * len(part), part["zone_id"].type), part[source], pa.array(usual[far]), pa.array(spread[far])]
+        found.append(pa.table(columns, ["zone_id", "ts", "metric", "value", "usual", "spread"]))
+    return pa.concat_tables(found)
 
 
 def unusual_readings(readings: DataFrame, reach: int = 72, factor: float = 4.5, fewest: int = 24) -> DataFrame:
@@ -230,17 +248,19 @@ def unusual_readings(readings: DataFrame, reach: int = 72, factor: float = 4.5,
     Far means by more than ``factor`` times the median distance from that
     median, which a few wrong values do not move.  Values with fewer than
     ``fewest`` values around them, their own included, are not judged.
+
+    A zone's readings are dealt into spans of time.  Those within reach of a
+    border take part in the next span, too, where they are not judged.
     """
-    metrics = {"co2_intensity": "co2_intensity_direct", "cfe_pct": "cfe_pct"}
-    each = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(source).alias("value")) for name, source in metrics.items()]))
-    values = current_values(readings, *metrics.values()).select("zone_id", "ts", each.alias("v")).select("zone_id", "ts", "v.*").where("value IS NOT NULL")
     seconds = hour_number("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
-    near = Window.partitionBy("zone_id", "metric").orderBy("at").rangeBetween(-reach * 3600, reach * 3600)
-    around = values.withColumn("at", seconds).withColumn("around", F.collect_list("value").over(near)).where(F.size("around") >= fewest)
-    spread = _with(F.col("usual"), lambda usual: _median(F.transform("around", lambda x: F.abs(x - usual))))
-    judged = around.withColumn("usual", _median(F.col("around"))).withColumn("spread", spread)
-    far = F.round(F.abs(F.col("value") - F.col("usual")), 6) > F.round(F.lit(factor) * F.col("spread"), 6)
-    return judged.where(far).select("zone_id", "ts", "metric", "value", "usual", "spread")
+    near, span = reach * 3600, 64 * max(reach, 1) * 3600
+    number = lambda at: F.floor(at / span)
+    values = current_values(readings, *REPORT_MEASURES.values()).withColumn("at", seconds)
+    spans = values.withColumn("span", F.explode(F.sequence(number(F.col("at") - near), number(F.col("at") + near))))
+    dealt = spans.withColumn("own", F.col("span") == number(F.col("at")))
+    schema = "zone_id string, ts timestamp_ntz, metric string, value double, usual double, spread double"
+    far = dealt.groupBy("zone_id", "span").applyInArrow(lambda rows: _far_values(rows, near, factor, fewest), schema)
+    return far.where(F.round(F.abs(F.col("value") - F.col("usual")), 6) > F.round(F.lit(factor) * F.col("spread"), 6))
 
 
 def run_unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

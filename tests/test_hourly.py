@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridstats.plans import dashboard, hourly
@@ -54,3 +55,23 @@ def test_a_landing_stored_again_changes_no_panel(spark, tmp_path):
         rows = dashboard.landed_to_dashboard(spark, landed, "monday", *paths).collect()
         assert sorted(tuple(r) for r in rows) == [("query1_df", "Valtoria", "2022", 150.0, 55.0), ("query2_df", "Valtoria", "2022_01", 150.0, 55.0)]
     assert spark.read.parquet(paths[1]).count() == 1
+
+
+def test_unusual_readings_are_judged_by_all_values_around_them_wherever_spans_meet(spark):
+    rng = np.random.default_rng(3)
+    minutes = np.flatnonzero(rng.random(60 * 24 * 20) < 0.02)  # at no fixed distance, over several spans
+    values = {int(m): None if m % 7 == 0 else float(np.round(rng.normal(100, 5) + 60 * (rng.random() < 0.05), 2)) for m in minutes}
+    start = dt.datetime(2022, 3, 1)
+    df = readings(spark, [reading(str(start + dt.timedelta(minutes=m)), co2=v, cfe=None) for m, v in values.items()])
+    want = {}
+    for m, value in values.items():
+        near = [v for n, v in values.items() if v is not None and abs(n - m) <= 180]
+        if value is not None and len(near) >= 4:
+            usual = float(np.median(near))
+            spread = float(np.median(np.abs(np.array(near) - usual)))
+            if round(abs(value - usual), 6) > round(3 * spread, 6):
+                want[start + dt.timedelta(minutes=m)] = ("co2_intensity", value, usual, spread)
+    found = hourly.unusual_readings(df, reach=3, factor=3.0, fewest=4)
+    assert want and {r.ts: (r.metric, r.value, r.usual, r.spread) for r in found.collect()} == want
+    # No list of all values around is made for every reading.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
