@@ -316,7 +316,7 @@ def zone_hour_of_day_profile(readings: DataFrame) -> DataFrame:
     Using current readings counts every zone-hour once, whatever was re-sent
     or landed twice, so zones of one country can be compared hour by hour.
     """
-    current = latest_readings(readings).withColumn("hour_of_day", F.hour("ts"))
+    current = current_values(readings, *REPORT_MEASURES.values()).withColumn("hour_of_day", F.hour("ts"))
     stats = summarize(current, ["zone_id", "hour_of_day"], stats=("avg",), count_as="readings")
     return stats.select("zone_id", "hour_of_day", "readings", "co2_intensity_avg", "cfe_pct_avg").orderBy("zone_id", "hour_of_day")
 

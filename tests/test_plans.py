@@ -66,3 +66,8 @@ def test_curated_statistics_move_only_the_columns_they_need(spark, capsys):
 def test_the_estimated_share_moves_only_the_columns_it_needs(spark, capsys):
     readings, zones = readings_table(spark, data_dir("sf0.001")), curation.zones_table(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<datetime_utc:string,zone_id:string,is_estimated:boolean,source_file:string,line_no:bigint,ingested_at:timestamp_ntz>" in formatted(curation.estimated_share(readings, zones), capsys)
+
+
+def test_zone_profiles_move_only_the_columns_they_need(spark, capsys):
+    readings = readings_table(spark, data_dir("sf0.001"))
+    assert "ReadSchema: struct<datetime_utc:string,zone_id:string,co2_intensity_direct:double,cfe_pct:double,source_file:string,line_no:bigint,ingested_at:timestamp_ntz>" in formatted(curation.zone_hour_of_day_profile(readings), capsys)
