@@ -88,10 +88,11 @@ def run_validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per landed file line (``source_file``, ``line_no``); revisions stay separate rows.
 
-    Copies of a line are identical, so grouping on all columns (a hash
-    aggregation with map-side combining) keeps exactly one of them.
+    Copies of a line are identical, so grouping on all columns keeps exactly
+    one of them.  Rows are dealt by line first: few are copies, so combining
+    them before the exchange would fill a task's memory and disk for nothing.
     """
-    return readings.select(*READINGS.fieldNames()).distinct()
+    return readings.select(*READINGS.fieldNames()).repartition("source_file", "line_no").distinct()
 
 
 def run_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,9 @@ def test_the_estimated_share_moves_only_the_columns_it_needs(spark, capsys):
 def test_zone_profiles_move_only_the_columns_they_need(spark, capsys):
     readings = readings_table(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<datetime_utc:string,zone_id:string,co2_intensity_direct:double,cfe_pct:double,source_file:string,line_no:bigint,ingested_at:timestamp_ntz>" in formatted(curation.zone_hour_of_day_profile(readings), capsys)
+
+
+def test_lines_are_dealt_out_before_copies_are_dropped(spark, capsys):
+    text = formatted(curation.dedupe_readings(readings_table(spark, data_dir("sf0.001"))), capsys)
+    tree = text[: text.index("(1) Scan")]
+    assert tree.count("Exchange") == 1 and tree.index("HashAggregate") < tree.index("Exchange") and "Aggregate" not in tree[tree.index("Exchange") :]
