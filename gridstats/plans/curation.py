@@ -15,6 +15,9 @@ the result allows it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +62,12 @@ def validation_flags(readings: DataFrame) -> DataFrame:
         ("no_cfe", cfe.isNull()),
         ("cfe_out_of_range", (cfe < 0) | (cfe > 100)),
     ]
-    broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    reasons = F.filter(broken, lambda r: r.isNotNull())
-    return readings.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    broken = [(name, F.coalesce(cond, F.lit(False))) for name, cond in rules]
+    valid = ~reduce(or_, [cond for _, cond in broken])
+    # Most rows are valid; only the others need their reasons listed.
+    listed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in broken]), lambda r: r.isNotNull())
+    reasons = F.when(valid, F.array().cast("array<string>")).otherwise(listed)
+    return readings.withColumns({"reasons": reasons, "valid": valid})
 
 
 def validate_readings(readings: DataFrame, checked_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
