@@ -22,6 +22,8 @@ CSV_FIELD_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # The parser takes a fresh buffer for every line; of the usual million characters, that costs more than the parsing.
+    "inputBufferSize": "4096",
 }
 
 

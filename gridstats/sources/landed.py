@@ -42,8 +42,9 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(text_col: str = "text") -> list:
-    p = split_reading_fields(text_col)
+def _typed_fields(fields: str = "fields") -> list:
+    """Typed columns from the struct column that :func:`split_reading_fields` gives."""
+    p = F.col(fields)
     cols = []
     for name in READING_FIELDS:
         raw = empty_to_null(p[name])
@@ -71,8 +72,9 @@ def landed_readings(lines: DataFrame, dedupe: bool = True) -> tuple[DataFrame, D
         # Copies of a line share (file_path, line_no, line); the earliest landing wins.
         classified = classified.groupBy("file_path", "line_no", "text", "reason").agg(F.min("landed_at").alias("landed_at"))
     good = classified.where(F.col("reason").isNull())
-    readings = good.select(
-        *_typed_fields("text"),
+    # Split in a step of its own, so that a line is split once and not for every field.
+    readings = good.withColumn("fields", split_reading_fields("text")).select(
+        *_typed_fields("fields"),
         F.col("file_path").alias("source_file"),
         F.col("line_no"),
         F.col("landed_at").alias("ingested_at"),
@@ -93,7 +95,8 @@ def parse_lines(lines: DataFrame, pattern: str = READING_TIME_PATTERN) -> DataFr
     """
     text = strip_one_cr("line")
     staged = lines.where(F.col("line_no") != 1).select("file_path", "line_no", text.alias("text"))
-    p = split_reading_fields("text")
+    staged = staged.withColumn("fields", split_reading_fields("text"))
+    p = F.col("fields")
     raw = {name: empty_to_null(p[name]) for name in READING_FIELDS}
     ts = parse_reading_time(raw["datetime_utc"], pattern)
     measures = {name: parse_double(raw[name]) for name in MEASURE_FIELDS}

@@ -8,12 +8,13 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from gridstats.functions.csvline import CSV_FIELD_OPTIONS
 from gridstats.operators.latest import latest_per_key
 from gridstats.plans import curation, ingest
 from gridstats.schema import LANDED_HEADER, READING_FIELDS
 from gridstats.sources.landed import landed_readings, parse_lines
 from gridstats.sources.tables import read_table
-from tests.builders import lines
+from tests.builders import T0, lines
 from tests.helpers import data_dir, diff_rows
 
 MEASURES = {"co2_intensity_direct", "co2_intensity_lca", "cfe_pct", "renewable_pct"}
@@ -244,3 +245,11 @@ def test_incremental_ingest_from_a_landing_folder(spark, tmp_path):
     want, _ = landed_readings(read_landed_files(spark, str(landing)))
     assert not diff_rows(got.collect(), want.collect())
     assert got.count() > 0
+
+
+def test_a_line_longer_than_the_parser_buffer_keeps_every_field(spark):
+    name = "Zone, " + "long name " * 3000
+    line = f'2022-01-01 01:00:00,Valtoria,"{name}",VT-1,200,2,60,4,src,false,'
+    rows = landed_readings(lines(spark, [("a.csv", n, line, T0) for n in (2, 3)]))[0].collect()
+    assert [(r.zone_name, r.zone_id, r.cfe_pct, r.data_source) for r in rows] == [(name, "VT-1", 60.0, "src")] * 2
+    assert int(CSV_FIELD_OPTIONS["inputBufferSize"]) < len(line)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from gridstats.plans import curation, reports, sql_reports
+from gridstats.plans.ingest import lines_table
 from gridstats.plans.reports import readings_table
+from gridstats.sources.landed import landed_readings
 from tests.helpers import data_dir
 
 
@@ -82,3 +84,8 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, capsys):
 def test_valid_readings_are_told_without_listing_reasons(spark, capsys):
     checked = curation.validation_flags(readings_table(spark, data_dir("sf0.001"))).where("valid").select("line_no")
     assert "lambdafunction" not in formatted(checked, capsys)
+
+
+def test_a_landed_line_is_split_once(spark, capsys):
+    text = formatted(landed_readings(lines_table(spark, data_dir("sf0.001")))[0], capsys)
+    assert len(re.findall(r"from_csv\(", text)) <= 1 and text.count("from_csv") >= 1
