@@ -87,7 +87,9 @@ def fit_languages(texts: list[str], languages: list[str], clusters: int = 4, see
     # One language at a time: its matrix is the largest thing the driver holds.
     for language in sorted({name for name, n in zip(languages, grams) if n}):
         rows = [i for i, name in enumerate(languages) if name == language and grams[i]]
-        x = counts([texts[i] for i in rows])
+        x = np.empty((len(rows), SIZE), np.float32)
+        for lo in range(0, len(rows), 500):
+            x[lo : lo + 500] = counts([texts[i] for i in rows[lo : lo + 500]])
         np.log1p(x, out=x)
         x *= idf
         x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)

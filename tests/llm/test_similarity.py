@@ -12,6 +12,7 @@ import pytest
 
 from gridstats.llm import jaccard, suffixes
 from gridstats.llm.components import components
+from gridstats.llm.tables import written
 
 SCHEMA = "source int, doc_id bigint, id string, text string, keys int"  # with columns named like the operators' own
 
@@ -93,6 +94,21 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 500 for i in range(500, 530)}, 8: 8, 9: 8}
 
 
+@pytest.mark.parametrize("few", [0, 12])
+def test_components_are_the_same_however_many_links_are_left_to_one_task(spark, monkeypatch, few):
+    monkeypatch.setattr("gridstats.llm.components.FEW", few)
+    chain = [(i, i + 1) for i in range(100, 140)]
+    got = {r.id: r.component for r in components(spark.createDataFrame([*chain, (9, 8)], "a bigint, b bigint")).collect()}
+    assert got == {**{i: 100 for i in range(100, 141)}, 8: 8, 9: 8}
+
+
+def test_a_few_links_take_no_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("gridstats.llm.components.written", lambda df, name: stored.append(name) or written(df, name))
+    assert components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b")).where("component = 0").count() == 3001
+    assert stored == ["links", "components"]
+
+
 def test_suffix_arrays_are_sorted():
     rng = np.random.default_rng(2)
     for size, letters in ((0, 2), (1, 2), (2, 1), (7, 2), (400, 1), (3000, 3), (3000, 255)):
