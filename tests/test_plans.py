@@ -81,6 +81,12 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, capsys):
     assert tree.count("Exchange") == 1 and tree.index("HashAggregate") < tree.index("Exchange") and "Aggregate" not in tree[tree.index("Exchange") :]
 
 
+def test_readings_are_dealt_out_before_they_are_sorted_for_the_current_ones(spark, capsys):
+    text = formatted(curation.current_values(readings_table(spark, data_dir("sf0.001")), "is_estimated"), capsys)
+    tree = text[: text.index("(1) Scan")]
+    assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange") :]
+
+
 def test_valid_readings_are_told_without_listing_reasons(spark, capsys):
     checked = curation.validation_flags(readings_table(spark, data_dir("sf0.001"))).where("valid").select("line_no")
     assert "lambdafunction" not in formatted(checked, capsys)
