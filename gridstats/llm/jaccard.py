@@ -293,6 +293,19 @@ def _tiles(sets: DataFrame, percent: int, name: str) -> DataFrame:
     return packed.withColumn("bundle", F.floor(F.col("list") / TOGETHER)).drop("list")
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``id`` is among those of ``ids``, and at most about an eighth of the others.
+
+    Each id sets one of eight bits per id, chosen by hash.  These go to every
+    task, however many ids there are, so rows are told apart where they are.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(8 * ids.count() + 1))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = ids.groupBy(word.alias("__word")).agg(F.bit_or(set_bit).alias("__bits"))
+    return rows.withColumn("__word", word).join(F.broadcast(marks), "__word").where(F.getbit("__bits", bit) == 1).select(*rows.columns)
+
+
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """For every document: doc_id, n_shingles and component_id.
 
@@ -312,9 +325,10 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     holders = keyed.where("id is not null").select("id", F.explode("keys").alias("key"))
     possible = holders.select(F.min("id").over(by_key).alias("a"), F.col("id").alias("b"))
-    groups = components(possible).withColumnRenamed("component", "group")
+    groups = written(components(possible).withColumnRenamed("component", "group"), "candidates")
 
-    sets = named.join(groups, "id").mapInArrow(lambda b: _sets(b, words), "id bigint, group bigint, size bigint, grams binary")
+    # Most texts have no candidates; they are left out before the join deals texts out.
+    sets = likely_among(named, groups).join(groups, "id").mapInArrow(lambda b: _sets(b, words), "id bigint, group bigint, size bigint, grams binary")
     sets = written(sets.where("size > 0"), "sets")
     held = written(sets.groupBy("group").agg(F.sum("size").alias("held")), "groups")
     # Dealt by group once, for the join and for the lists.

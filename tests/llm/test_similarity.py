@@ -219,3 +219,29 @@ def test_a_crowded_group_is_compared_bundle_by_bundle(spark, monkeypatch):
     texts = made_up_texts()
     got = jaccard.similar_documents(spark.createDataFrame(rows_of_texts(texts), SCHEMA), 3, 80).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts, 3, 80)
+
+
+def test_only_texts_with_candidates_are_moved(spark, monkeypatch):
+    """Where the groups are too large to be sent to every task, most texts without one still stay where they are."""
+    text = lambda i: f"made up text number {i} of this test"
+    rows = [(i, text(i // 2 if i < 400 else i)) for i in range(5000)]
+    plans, kept = {}, {}
+
+    def noted(df, name, *options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        kept[name] = written(df, name, *options)
+        return kept[name]
+
+    monkeypatch.setattr(jaccard, "written", noted)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+        assert jaccard.similar_documents(documents).where("component_id <> doc_id").count() == 200
+        assert "BroadcastHashJoin" in plans["sets"]
+        moved = jaccard.likely_among(documents.withColumnRenamed("doc_id", "id"), kept["candidates"])
+        assert 400 <= moved.count() < 1400
+        assert {r.id for r in moved.collect()} >= set(range(400))
+    finally:
+        spark.conf.set(threshold, before)
